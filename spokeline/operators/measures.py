@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spokeline.functions import parse_decimal, round_decimal, round_ratio
+from spokeline.functions.numbers import MEASURE_DECIMAL
 
 SALES_PARTIALS = ("qty_sum", "amount_sum", "disc_sum", "disc_n")
 
@@ -24,11 +26,18 @@ def line_amount(qty: Column, price: Column, disc: Column) -> Column:
     return qty * price * (F.lit(1) - disc)
 
 
+def measure(df: DataFrame, column: str) -> Column:
+    """A measure column as an exact decimal: raw text is parsed, typed numbers are cast."""
+    if isinstance(df.schema[column].dataType, T.StringType):
+        return parse_decimal(column)
+    return F.col(column).cast(MEASURE_DECIMAL)
+
+
 def order_lines(order_items: DataFrame, keep: tuple[str, ...] = ("order_id", "product_id")) -> DataFrame:
     """Order lines with parsed measures: qty, price (the line's own), disc, amount."""
-    qty = parse_decimal("quantity")
-    price = parse_decimal("list_price")
-    disc = parse_decimal("discount")
+    qty = measure(order_items, "quantity")
+    price = measure(order_items, "list_price")
+    disc = measure(order_items, "discount")
     return order_items.select(
         *keep,
         qty.alias("qty"),
@@ -73,7 +82,7 @@ def sales_columns() -> list[Column]:
 
 def stock_rows(stocks: DataFrame) -> DataFrame:
     """Stock rows with the quantity parsed to an exact decimal."""
-    return stocks.select("store_id", "product_id", parse_decimal("quantity").alias("qty"))
+    return stocks.select("store_id", "product_id", measure(stocks, "quantity").alias("qty"))
 
 
 def stock_partials(stocks: DataFrame) -> DataFrame:

@@ -107,8 +107,8 @@ def read_csv_typed(
     return raw.select(*cols)
 
 
-def replace_output(df: DataFrame, path: str, owner: str) -> None:
-    """Write ``df`` as headed CSV at ``path``, replacing an earlier output of the same job.
+def replace_output(df: DataFrame, path: str, owner: str, fmt: str = "csv") -> None:
+    """Write ``df`` at ``path`` (headed CSV or Parquet), replacing an earlier output of the same job.
 
     A folder that exists without this library's marker for ``owner`` is never
     replaced, so a wrong destination cannot wipe unrelated data.
@@ -119,4 +119,9 @@ def replace_output(df: DataFrame, path: str, owner: str) -> None:
         if (workspace.read_marker(spark, marker) or "").strip() != owner:
             raise RuntimeError(f"refusing to replace {path}: it was not written by {owner}")
     workspace.write_marker(spark, marker, owner)
-    write_csv(df, path, mode="overwrite")
+    if fmt == "csv":
+        write_csv(df, path, mode="overwrite")
+    elif fmt == "parquet":
+        df.write.mode("overwrite").parquet(path)
+    else:
+        raise ValueError(f"unknown output format {fmt!r}")
