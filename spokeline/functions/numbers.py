@@ -41,10 +41,14 @@ def parse_decimal(c: Column | str, decimal_type: str = MEASURE_DECIMAL) -> Colum
     return _numeric_text(c).try_cast(decimal_type)
 
 
-def clamp(c: Column | str, lo: float, hi: float) -> Column:
-    """Clamp to [lo, hi]; null stays null (``least``/``greatest`` would not keep it)."""
+def clamp(c: Column | str, lo: float, hi: float, type_name: str = "double") -> Column:
+    """Clamp to [lo, hi]; null stays null (``least``/``greatest`` would not keep it).
+
+    ``type_name`` is the type of the bounds, e.g. a decimal type to stay exact.
+    """
     c = _col(c)
-    return F.when(c < lo, F.lit(lo)).when(c > hi, F.lit(hi)).otherwise(c)
+    low, high = F.lit(lo).cast(type_name), F.lit(hi).cast(type_name)
+    return F.when(c < low, low).when(c > high, high).otherwise(c)
 
 
 def round_decimal(c: Column | str, places: int = 2) -> Column:

@@ -256,3 +256,35 @@ def transitive_prerequisites(name: str) -> tuple[str, ...]:
             seen.append(item)
             stack.extend(PREREQUISITES[item])
     return tuple(sorted(seen))
+
+
+# The raw tables as they arrive: ids and flags are integers, everything else
+# is text (numbers and dates included).  ``True`` marks a text column.
+RAW_COLUMNS = {
+    "brands": (("brand_id", False), ("brand_name", True)),
+    "categories": (("category_id", False), ("category_name", True)),
+    "customers": (
+        ("customer_id", False), ("first_name", True), ("last_name", True), ("email", True), ("phone", True),
+    ),
+    "shop_orders": (
+        ("order_id", False), ("customer_id", False), ("order_status", True),
+        ("order_date", True), ("required_date", True), ("shipped_date", True),
+    ),
+    "order_items": (
+        ("order_id", False), ("item_id", False), ("product_id", False),
+        ("quantity", True), ("list_price", True), ("discount", True),
+    ),
+    "products": (
+        ("product_id", False), ("product_name", True), ("brand_id", False), ("category_id", False),
+        ("model_year", True), ("list_price", True),
+    ),
+    "staffs": (
+        ("staff_id", False), ("first_name", True), ("last_name", True), ("email", True), ("phone", True),
+        ("active", False), ("store_id", False), ("manager_id", False),
+    ),
+    "stocks": (("store_id", False), ("product_id", False), ("quantity", True)),
+    "stores": (
+        ("store_id", False), ("store_name", True), ("phone", True), ("email", True),
+        ("street", True), ("city", True), ("state", True), ("zip_code", True),
+    ),
+}
