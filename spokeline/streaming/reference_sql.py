@@ -42,3 +42,9 @@ FROM f WHERE order_id IS NULL OR k = 1
 """
 
 INCREMENTAL_INGEST_ORDER_ITEMS_SQL = "SELECT * FROM order_items"
+
+UPSERT_SHOP_ORDERS_SQL = """
+WITH n AS (SELECT *, row_number() OVER () AS pos FROM shop_orders WHERE order_id IS NOT NULL),
+l AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY pos DESC) AS k FROM n)
+SELECT order_id, customer_id, order_status, order_date, required_date, shipped_date FROM l WHERE k = 1
+"""
