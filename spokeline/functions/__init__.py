@@ -3,6 +3,7 @@
 from spokeline.functions.text import (
     MISSING_TOKENS,
     WHITESPACE,
+    WHITESPACE_CLASS,
     is_missing,
     lower_text,
     null_if_missing,
@@ -23,6 +24,7 @@ from spokeline.functions.dates import DATE_PATTERN, parse_date
 __all__ = [
     "MISSING_TOKENS",
     "WHITESPACE",
+    "WHITESPACE_CLASS",
     "NUMBER_PATTERN",
     "DATE_PATTERN",
     "is_missing",

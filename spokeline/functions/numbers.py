@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokeline.functions.text import null_if_missing, strip_text
+from spokeline.functions.text import WHITESPACE_CLASS
 
 # A plain or scientific decimal number, optionally signed.
 NUMBER_PATTERN = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -26,9 +26,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same rule as one regular expression: white space at either end, the
+# number in between.  One pass per value instead of a strip and a match.
+_NUMBER_IN_WHITESPACE = rf"^{WHITESPACE_CLASS}*({NUMBER_PATTERN}){WHITESPACE_CLASS}*$"
+
+
 def _numeric_text(c: Column | str) -> Column:
-    s = strip_text(null_if_missing(_col(c)))
-    return F.when(s.rlike(rf"^(?:{NUMBER_PATTERN})$"), s)
+    # Missing tokens and empty text never match the pattern, so they come out null.
+    s = F.regexp_extract(_col(c), _NUMBER_IN_WHITESPACE, 1)
+    return F.when(s != "", s)
 
 
 def parse_double(c: Column | str) -> Column:
@@ -67,18 +73,17 @@ def round_ratio(num: Column | str, den: Column | str, places: int = 2, scale: in
     Decimal division in Spark rounds its quotient half-up to a few digits,
     which can turn a value just below a tie into a tie.  Here the quotient is
     taken in integers: with X = |num| * 10^(places+scale) and M = |den| * 10^scale,
-    q = floor(X / M), corrected by the sign of the remainder, and the remainder
-    decides the last digit.  Null when either side is null or den is zero.
+    the remainder r = X mod M is exact, q = (X - r) / M divides exactly, and
+    r decides the last digit.  Null when either side is null or den is zero.
     """
     num, den = _col(num), _col(den)
     x = F.abs(_scaled_integer(num, scale)) * F.lit(10**places)
     m = F.abs(_scaled_integer(den, scale))
-    q0 = F.floor(F.when(m != 0, x) / m)
-    r0 = x - q0 * m
-    q = q0 - F.when(r0 < 0, 1).otherwise(0) + F.when(r0 >= m, 1).otherwise(0)
-    twice = (x - q * m) * F.lit(2)
-    up = (twice > m) | ((twice == m) & (q % 2 == 1))
+    safe_m = F.when(m != 0, m)
+    r = x % safe_m
+    q = ((x - r) / safe_m).cast("decimal(38,0)")
+    up = (r * 2 > safe_m) | ((r * 2 == safe_m) & (q % 2 == 1))
     rounded = q + F.when(up, 1).otherwise(0)
     negative = (num < 0) != (den < 0)
     signed = F.when(negative, -rounded).otherwise(rounded)
-    return F.when(m != 0, signed.cast("double") / F.lit(float(10**places)))
+    return signed.cast("double") / F.lit(float(10**places))

@@ -42,6 +42,9 @@ WHITESPACE = (
     + "    　"
 )
 
+# The same white space as a regular-expression character class.
+WHITESPACE_CLASS = "[" + "".join(f"\\u{ord(ch):04X}" for ch in WHITESPACE) + "]"
+
 # A maximal run of cased letters (Unicode Lu, Ll, Lt), or a run of anything else.
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 _RUNS = rf"[{_CASED}]+|[^{_CASED}]+"

@@ -124,3 +124,14 @@ def store_staff_summary(spark: SparkSession, base_path: str) -> DataFrame:
     """Headcount, active staff and clashing emails per store."""
     t = _t(spark, base_path)
     return integrity.store_staff_summary(t.stores, t.staffs)
+
+
+def stock_cover_weeks(spark: SparkSession, base_path: str) -> DataFrame:
+    """Weeks of stock on hand per product at its recent weekly sales rate."""
+    t = _t(spark, base_path)
+    return catalog.stock_cover_weeks(t.order_items, t.shop_orders, t.stocks, t.products)
+
+
+def order_status_by_month(spark: SparkSession, base_path: str) -> DataFrame:
+    """Orders per normalised status and order month."""
+    return orders.order_status_by_month(_t(spark, base_path).shop_orders)

@@ -40,4 +40,4 @@ def approx_heavy_hitter_products(spark: SparkSession, base_path: str) -> DataFra
 def sample_order_lines_for_audit(spark: SparkSession, base_path: str) -> DataFrame:
     """A reproducible 1% sample of order lines per category name."""
     t = load_tables(spark, base_path)
-    return approx.sample_order_lines(t.order_items, t.products, t.categories)
+    return approx.sample_order_lines(t.raw("order_items"), t.products, t.categories)

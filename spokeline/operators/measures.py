@@ -35,16 +35,15 @@ def measure(df: DataFrame, column: str) -> Column:
 
 def order_lines(order_items: DataFrame, keep: tuple[str, ...] = ("order_id", "product_id")) -> DataFrame:
     """Order lines with parsed measures: qty, price (the line's own), disc, amount."""
-    qty = measure(order_items, "quantity")
-    price = measure(order_items, "list_price")
-    disc = measure(order_items, "discount")
-    return order_items.select(
+    parsed = order_items.select(
         *keep,
-        qty.alias("qty"),
-        price.alias("price"),
-        disc.alias("disc"),
-        line_amount(qty, price, disc).alias("amount"),
+        measure(order_items, "quantity").alias("qty"),
+        measure(order_items, "list_price").alias("price"),
+        measure(order_items, "discount").alias("disc"),
     )
+    # A second projection, so each text is parsed once even though the
+    # amount reads all three values.
+    return parsed.withColumn("amount", line_amount(F.col("qty"), F.col("price"), F.col("disc")))
 
 
 def sales_partials(lines: DataFrame, keys: list[str]) -> DataFrame:

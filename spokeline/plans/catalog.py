@@ -196,3 +196,58 @@ SELECT lower({_q.strip('product_name')}) AS normalized_name, count(DISTINCT prod
 FROM products WHERE product_name IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT product_id) >= 2
 """
+
+
+def stock_cover_weeks(
+    order_items: DataFrame, shop_orders: DataFrame, stocks: DataFrame, products: DataFrame, weeks: int = 8
+) -> DataFrame:
+    """Weeks of stock on hand per product at its recent weekly sales rate.
+
+    The rate is units sold over the last ``weeks`` weeks of order history
+    (ending on the latest parsed order day), divided by ``weeks``.  Cover is
+    stock units over that rate, rounded half to even; null when nothing sold.
+    Every catalog product appears, with zeros where it has no stock or sales.
+    """
+    orders = shop_orders.select("order_id", parse_date("order_date").alias("day")).where(F.col("day").isNotNull())
+    latest = orders.agg(F.max("day")).scalar()
+    recent_orders = orders.where(F.col("day") > F.date_sub(latest, 7 * weeks)).select("order_id")
+    sold = (
+        order_items.select("order_id", "product_id", parse_decimal("quantity").alias("qty"))
+        .join(recent_orders, "order_id", "left_semi")
+        .groupBy("product_id")
+        .agg(F.sum("qty").alias("sold"))
+    )
+    stock = stock_rows(stocks).groupBy("product_id").agg(F.sum("qty").alias("units"))
+    joined = (
+        products.select("product_id", "product_name")
+        .join(stock, "product_id", "left")
+        .join(sold, "product_id", "left")
+        .select(
+            "product_id",
+            "product_name",
+            F.coalesce("units", F.lit(0).cast("decimal(38,8)")).alias("units"),
+            F.coalesce("sold", F.lit(0).cast("decimal(38,8)")).alias("sold"),
+        )
+    )
+    return joined.select(
+        "product_id",
+        "product_name",
+        F.col("units").cast("double").alias("stock_units"),
+        round_ratio(F.col("sold"), F.lit(weeks), 2).alias("weekly_units"),
+        F.when(F.col("sold") > 0, round_ratio(F.col("units") * F.lit(weeks), F.col("sold"), 2)).alias("weeks_of_cover"),
+    )
+
+
+STOCK_COVER_WEEKS_SQL = f"""
+WITH o AS (SELECT order_id, {_q.date('order_date')} AS day FROM shop_orders),
+w AS (SELECT DISTINCT order_id FROM o WHERE day > (SELECT max(day) FROM o) - 56),
+s AS (SELECT product_id, sum({_q.num('quantity')}) AS units FROM stocks GROUP BY product_id),
+r AS (SELECT product_id, sum({_q.num('quantity')}) AS sold FROM order_items
+      WHERE order_id IN (SELECT order_id FROM w) GROUP BY product_id),
+j AS (SELECT p.product_id, p.product_name, coalesce(s.units, 0) AS units, coalesce(r.sold, 0) AS sold
+      FROM products p LEFT JOIN s ON p.product_id = s.product_id LEFT JOIN r ON p.product_id = r.product_id)
+SELECT product_id, product_name, CAST(units AS DOUBLE) AS stock_units,
+       {_q.ratio('sold', 'CAST(8 AS DECIMAL(18,0))')} AS weekly_units,
+       CASE WHEN sold > 0 THEN {_q.ratio('units * 8', 'sold')} END AS weeks_of_cover
+FROM j
+"""

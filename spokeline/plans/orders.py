@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions import parse_date, round_ratio
+from spokeline.functions import null_if_missing, parse_date, round_ratio, strip_text, upper_text
 from spokeline.plans import duckdb_sql as _q
 
 
@@ -120,3 +120,27 @@ SELECT strftime(f.c, '%Y-%m') AS cohort,
 FROM a JOIN f ON a.customer_id = f.customer_id JOIN z ON z.c = f.c
 GROUP BY 1, 2
 """
+
+
+def order_status_by_month(shop_orders: DataFrame) -> DataFrame:
+    """Orders per normalised status (stripped, upper case) and order month.
+
+    An order counts once per (month, status) it appears with; rows without a
+    parsed order date drop out, a missing status is reported as null.
+    """
+    rows = shop_orders.select(
+        "order_id",
+        F.date_format(parse_date("order_date"), "yyyy-MM").alias("month"),
+        upper_text(strip_text(null_if_missing(F.col("order_status")))).alias("status"),
+    ).where(F.col("month").isNotNull())
+    return rows.groupBy("month", "status").agg(
+        F.count(F.lit(1)).alias("order_rows"), F.count_distinct("order_id").alias("orders")
+    )
+
+
+ORDER_STATUS_BY_MONTH_SQL = f"""
+SELECT strftime({_q.date('order_date')}, '%Y-%m') AS month, upper({_q.strip(_q.present('order_status'))}) AS status,
+       count(*) AS order_rows, count(DISTINCT order_id) AS orders
+FROM shop_orders WHERE {_q.date('order_date')} IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -5,9 +5,41 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokeline.sources.csv import read_csv_text
 
+# Scans smaller than this are left alone even when they arrive in one split.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def _input_bytes(spark: SparkSession, df: DataFrame) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A large file written as one row group is read by a single task, and so
+    is everything fused into that stage.  Such a scan is hash-partitioned by
+    the row's position in its file: unique per row, so no key or group of
+    copies can skew it, and deterministic, so a retried task reproduces its
+    rows.  Scans that already have enough splits are returned unchanged,
+    which is the normal case on a cluster.
+    """
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism or _input_bytes(spark, df) < SPREAD_MIN_BYTES:
+        return df
+    position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return df.select("*", position.alias("_spread")).repartition(parallelism, "_spread").drop("_spread")
+
 TABLE_NAMES = (
     "brands",
     "categories",
@@ -36,9 +68,15 @@ class RetailTables:
     def path(self, name: str) -> str:
         return f"{self.base_path.rstrip('/')}/{name}.{self.fmt}"
 
-    def table(self, name: str) -> DataFrame:
+    def raw(self, name: str) -> DataFrame:
+        """The table exactly as scanned (file metadata columns available)."""
         if self.fmt == "parquet":
             return self.spark.read.parquet(self.path(name))
+        return read_csv_text(self.spark, self.path(name))
+
+    def table(self, name: str) -> DataFrame:
+        if self.fmt == "parquet":
+            return spread_thin_scan(self.spark.read.parquet(self.path(name)))
         if self.fmt == "csv":
             return read_csv_text(self.spark, self.path(name))
         raise ValueError(f"unknown table format {self.fmt!r}")
