@@ -13,33 +13,47 @@ from spokeline.sources.csv import read_csv_text
 SPREAD_MIN_BYTES = 1 << 20
 
 
-def _input_bytes(spark: SparkSession, df: DataFrame) -> int:
+def _row_groups_and_bytes(spark: SparkSession, files: list[str]) -> tuple[int, int]:
+    """Row groups and bytes of Parquet files, from their footers."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
+    groups = size = 0
+    for f in files:
         path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+        size += path.getFileSystem(conf).getFileStatus(path).getLen()
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+            jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf)
+        )
+        try:
+            groups += reader.getRowGroups().size()
+        finally:
+            reader.close()
+    return groups, size
 
 
 def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A large file written as one row group is read by a single task, and so
-    is everything fused into that stage.  Such a scan is hash-partitioned by
-    the row's position in its file: unique per row, so no key or group of
-    copies can skew it, and deterministic, so a retried task reproduces its
-    rows.  Scans that already have enough splits are returned unchanged,
-    which is the normal case on a cluster.
+    """Spread a scan whose files hold fewer row groups than the cluster has cores.
+
+    A Parquet row group is read by one task, so a large file written as one
+    row group is scanned, parsed and pre-aggregated by a single task however
+    many splits Spark plans for it.  Such a scan is hash-partitioned by the
+    row's position in its file: unique per row, so no key or group of copies
+    can skew it, and deterministic, so a retried task reproduces its rows.
+    Footers are read only when the table has fewer files than cores; a table
+    of many files, the normal case on a cluster, is returned unchanged.
     """
     spark = df.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism or _input_bytes(spark, df) < SPREAD_MIN_BYTES:
+    files = df.inputFiles()
+    if len(files) >= parallelism:
+        return df
+    groups, size = _row_groups_and_bytes(spark, files)
+    if groups >= parallelism or size < SPREAD_MIN_BYTES:
         return df
     position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     return df.select("*", position.alias("_spread")).repartition(parallelism, "_spread").drop("_spread")
 
+
 TABLE_NAMES = (
     "brands",
     "categories",
