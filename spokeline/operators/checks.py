@@ -96,14 +96,18 @@ def check_plan(rules: ValidationRules) -> list[tuple[str, str | None]]:
 def validate(df: DataFrame, rules: ValidationRules) -> DataFrame:
     """One row per check with its violation count and verdict.
 
-    A missing column fails its presence check; the checks that would read it
-    get null violations and a null verdict, so Spark never sees an
-    unresolved name.
+    Each column a check reads is normalised once (missing text to null,
+    numbers parsed) in a projection below the single aggregate.  A missing
+    column fails its presence check; the checks that would read it get null
+    violations and a null verdict, so Spark never sees an unresolved name.
     """
     present = set(df.columns)
+    plan = check_plan(rules)
+    read = sorted({c for k, c in plan if c is not None and c in present and k != "column_present"})
+    values = df.select(*[_value(df, c, rules.numeric).alias(f"_v_{c}") for c in read]) if read else df.select()
     aggs = [F.count(F.lit(1)).alias("row_count")]
     entries = []
-    for order, (kind, column) in enumerate(check_plan(rules), start=1):
+    for order, (kind, column) in enumerate(plan, start=1):
         if kind == "non_empty":
             violation = F.col("row_count").eqNullSafe(0).cast("long")
             entries.append((order, kind, column, violation))
@@ -113,9 +117,9 @@ def validate(df: DataFrame, rules: ValidationRules) -> DataFrame:
             entries.append((order, kind, column, F.lit(None).cast("long")))
         else:
             alias = f"v{order}"
-            aggs.append(_rule(kind, _value(df, column, rules.numeric)).alias(alias))
+            aggs.append(_rule(kind, F.col(f"_v_{column}")).alias(alias))
             entries.append((order, kind, column, F.col(alias).cast("long")))
-    counts = df.agg(*aggs)
+    counts = values.agg(*aggs)
     rows = F.array(
         *[
             F.struct(

@@ -40,11 +40,18 @@ def _reasons(rules: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules]))
 
 
+_MEASURES = ("quantity", "list_price", "discount")
+
+
 def order_item_rules() -> list[tuple[str, Column]]:
-    """Rules for order lines, in reporting order; range rules skip nulls."""
+    """Rules for order lines, in reporting order; range rules skip nulls.
+
+    They read the parsed measures from columns ``_n_<name>``, which
+    :func:`with_order_item_reasons` adds once per row.
+    """
     rules = [(f"not_null_{c}", F.col(c).isNull()) for c in ("order_id", "item_id", "product_id")]
-    rules += [(f"not_null_{c}", parse_double(c).isNull()) for c in ("quantity", "list_price", "discount")]
-    qty, price, disc = parse_double("quantity"), parse_double("list_price"), parse_double("discount")
+    rules += [(f"not_null_{c}", F.col(f"_n_{c}").isNull()) for c in _MEASURES]
+    qty, price, disc = (F.col(f"_n_{c}") for c in _MEASURES)
     rules += [
         ("positive_quantity", F.coalesce(qty <= 0, F.lit(False))),
         ("non_negative_price", F.coalesce(price < 0, F.lit(False))),
@@ -54,7 +61,10 @@ def order_item_rules() -> list[tuple[str, Column]]:
 
 
 def with_order_item_reasons(order_items: DataFrame) -> DataFrame:
-    return order_items.withColumn("reasons", _reasons(order_item_rules()))
+    """Order lines with ``reasons``: the rules each breaks, in order (empty when none)."""
+    columns = order_items.columns
+    parsed = order_items.select(*columns, *[parse_double(c).alias(f"_n_{c}") for c in _MEASURES])
+    return parsed.select(*columns, _reasons(order_item_rules()).alias("reasons"))
 
 
 def with_shop_order_reasons(shop_orders: DataFrame) -> DataFrame:
