@@ -82,11 +82,12 @@ def heavy_hitter_products(order_items: DataFrame, share: float = 0.01) -> DataFr
 
     Line counts per product are combined on each executor before the
     shuffle (one row per product and task), which is cheaper and tighter
-    than a sketch; the threshold is a scalar subquery over the same scan.
+    than a sketch.  The total N is summed from the same per-product counts
+    (lines without a product included), so the table is scanned once.
     """
-    total = order_items.agg(F.count(F.lit(1))).scalar()
-    counts = order_items.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= F.lit(share) * total).select(
+    counts = order_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.where(F.col("product_id").isNotNull() & (F.col("n") >= F.lit(share) * total)).select(
         "product_id", F.col("n").cast("double").alias("line_count_est")
     )
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.plans.retail import RAW_COLUMNS
 from spokeline.sources.csv import read_csv_text
 
 # Scans smaller than this are left alone even when they arrive in one split.
@@ -86,14 +87,25 @@ class RetailTables:
         """The table exactly as scanned (file metadata columns available)."""
         if self.fmt == "parquet":
             return self.spark.read.parquet(self.path(name))
-        return read_csv_text(self.spark, self.path(name))
+        if self.fmt == "csv":
+            return self._csv(name)
+        raise ValueError(f"unknown table format {self.fmt!r}")
+
+    def _csv(self, name: str) -> DataFrame:
+        # Headed CSV binds by header name; ids and flags are integers, the rest stays text.
+        text = read_csv_text(self.spark, self.path(name))
+        kinds = dict(RAW_COLUMNS.get(name, ()))
+        return text.select(
+            *[
+                F.col(f"`{c}`").try_cast("long").alias(c) if kinds.get(c) is False else F.col(f"`{c}`")
+                for c in text.columns
+            ]
+        )
 
     def table(self, name: str) -> DataFrame:
         if self.fmt == "parquet":
             return spread_thin_scan(self.spark.read.parquet(self.path(name)))
-        if self.fmt == "csv":
-            return read_csv_text(self.spark, self.path(name))
-        raise ValueError(f"unknown table format {self.fmt!r}")
+        return self.raw(name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:

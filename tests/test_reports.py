@@ -82,3 +82,18 @@ def test_plans_use_no_python_udfs_or_cartesian_products(tables):
         plan = reports.build_report(name, tables)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_reports_from_csv_equal_reports_from_parquet(spark, sf001, scratch):
+    from spokeline.sources import load_tables
+    from spokeline.sources.csv import write_csv
+
+    parquet = load_tables(spark, sf001)
+    for name in ("order_items", "products", "categories", "stocks"):
+        write_csv(parquet.table(name), f"{scratch}/{name}.csv")
+    csv = load_tables(spark, scratch, fmt="csv")
+    for report in ("category_sales", "product_stocks"):
+        a = reports.build_report(report, {n: parquet.table(n) for n in ("order_items", "products", "categories", "stocks")})
+        b = reports.build_report(report, {n: csv.table(n) for n in ("order_items", "products", "categories", "stocks")})
+        assert a.schema == b.schema
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
