@@ -64,3 +64,47 @@ def ancestor_paths(links: DataFrame) -> DataFrame:
         paths = paths.unionByName(nxt).checkpoint(eager=True)
         step = nxt
     return paths
+
+
+def follow_to_end(links: DataFrame) -> DataFrame:
+    """Where each node's parent chain ends, by pointer doubling.
+
+    ``links``: one row per node, (node, parent) with parent nullable.  A chain
+    ends at a node with a null parent ('top') or whose parent is not a node
+    ('broken'); a chain that never ends runs into a cycle ('cycle').  Returns
+    (node, end, steps, outcome), with end and steps null for cycles.
+
+    Each round joins every unfinished node with the node it currently points
+    to and jumps twice as far, so ceil(log2 n) + 1 rounds settle every chain
+    however deep; a node still unfinished once its jump covers n steps can
+    only be circling.
+    """
+    known = links.select("node").distinct().withColumn("is_node", F.lit(True))
+    state = links.join(known.withColumnRenamed("node", "parent"), "parent", "left").select(
+        "node",
+        F.when(F.col("parent").isNull() | F.col("is_node").isNull(), F.col("node")).otherwise(F.col("parent")).alias("jump"),
+        F.when(F.col("parent").isNull() | F.col("is_node").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("steps"),
+        F.when(F.col("parent").isNull(), F.lit("top")).when(F.col("is_node").isNull(), F.lit("broken")).alias("outcome"),
+    ).checkpoint(eager=True)
+    n = state.count()
+    reach = 1
+    while reach < 2 * max(n, 1):
+        target = state.select(
+            F.col("node").alias("jump"), F.col("jump").alias("t_jump"), F.col("steps").alias("t_steps"), F.col("outcome").alias("t_outcome")
+        )
+        stepped = state.join(target, "jump", "left").select(
+            "node",
+            F.when(F.col("outcome").isNotNull(), F.col("jump")).otherwise(F.col("t_jump")).alias("jump"),
+            F.when(F.col("outcome").isNotNull(), F.col("steps")).otherwise(F.col("steps") + F.col("t_steps")).alias("steps"),
+            F.coalesce(F.col("outcome"), F.col("t_outcome")).alias("outcome"),
+        ).checkpoint(eager=True)
+        state = stepped
+        reach *= 2
+        if state.where(F.col("outcome").isNull()).isEmpty():
+            break
+    return state.select(
+        "node",
+        F.when(F.col("outcome").isNotNull(), F.col("jump")).alias("end"),
+        F.when(F.col("outcome").isNotNull(), F.col("steps")).alias("steps"),
+        F.coalesce(F.col("outcome"), F.lit("cycle")).alias("outcome"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions import lower_text, null_if_missing, strip_text, title_text
-from spokeline.operators.graph import ancestor_paths, connected_components
+from spokeline.operators.graph import ancestor_paths, connected_components, follow_to_end
 
 
 def normalized_email(c) -> F.Column:
@@ -70,30 +70,12 @@ def reporting_chain(staffs: DataFrame) -> DataFrame:
     links = staffs.select(F.col("staff_id").alias("node"), F.col("manager_id").alias("parent")).where(
         F.col("node").isNotNull()
     )
-    known = links.select(F.col("node").alias("k"), F.lit(True).alias("is_known"))
-    state = links.join(known, links.parent == known.k, "left").select(
-        "node", "parent", F.coalesce("is_known", F.lit(False)).alias("parent_known")
-    )
-    paths = ancestor_paths(links)
-    last = paths.groupBy("node").agg(F.max_by("ancestor", "steps").alias("last"), F.max("steps").alias("depth"))
-    end_state = state.select(F.col("node").alias("last"), F.col("parent").alias("last_parent"), F.col("parent_known").alias("last_known"))
-    chained = state.join(last, "node", "left").join(end_state, "last", "left")
-    own_top = F.col("parent").isNull()
-    own_broken = F.col("parent").isNotNull() & ~F.col("parent_known")
-    outcome = (
-        F.when(own_top, "top")
-        .when(own_broken, "broken")
-        .when(F.col("last_parent").isNull(), "top")
-        .when(~F.col("last_known"), "broken")
-        .otherwise("cycle")
-    )
-    top = F.when(own_top | own_broken, F.col("node")).when(outcome != "cycle", F.col("last"))
-    depth = F.when(own_top | own_broken, F.lit(0)).when(outcome != "cycle", F.col("depth"))
-    return chained.select(
+    ends = follow_to_end(links)
+    return ends.select(
         F.col("node").alias("staff_id"),
-        top.alias("top_manager_id"),
-        depth.cast("int").alias("depth"),
-        outcome.alias("outcome"),
+        F.col("end").alias("top_manager_id"),
+        F.col("steps").cast("int").alias("depth"),
+        "outcome",
     )
 
 

@@ -138,3 +138,14 @@ def test_chains_and_spans_match_brute_force_on_odd_tables(spark, odd_dir):
     staffs = spark.read.parquet(f"{odd_dir}/staffs.parquet")
     assert sorted((tuple(r) for r in people.reporting_chain(staffs).collect()), key=str) == _brute_chain(mgr)
     assert sorted(tuple(r) for r in people.span_of_control(staffs).collect()) == _brute_span(mgr)
+
+
+def test_chain_follows_deep_chains_and_long_cycles(spark):
+    # A 300-long chain to one top, a 50-node cycle with a tail, and a broken chain.
+    mgr = {1: None}
+    mgr.update({i: i - 1 for i in range(2, 301)})
+    mgr.update({1000 + i: 1000 + (i + 1) % 50 for i in range(50)})
+    mgr.update({2000: 1010, 2001: 2000})
+    mgr.update({3000: 777777, 3001: 3000, 3002: 3001})
+    staffs = spark.createDataFrame(list(mgr.items()), "staff_id long, manager_id long")
+    assert sorted((tuple(r) for r in people.reporting_chain(staffs).collect()), key=str) == _brute_chain(mgr)
