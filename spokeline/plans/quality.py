@@ -93,8 +93,12 @@ def gate(verdicts: DataFrame, names: tuple[str, ...] = TABLES + REPORTS) -> Data
 
 
 def quality_gate(tables: dict[str, DataFrame], names: tuple[str, ...] = TABLES + REPORTS) -> DataFrame:
-    """Validate the nine tables and gate every table and report on the results."""
-    return gate(failed_tables(scorecard(tables)), names)
+    """Validate the nine tables and gate every table and report on the results.
+
+    The per-table verdicts (one row per table) are computed once and
+    checkpointed, so the small gating joins do not re-run the validation.
+    """
+    return gate(failed_tables(scorecard(tables)).checkpoint(eager=True), names)
 
 
 # Reference SQL (DuckDB) for the validators.
