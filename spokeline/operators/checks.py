@@ -68,11 +68,17 @@ def _value(df: DataFrame, column: str, numeric: tuple[str, ...]) -> Column:
     return c
 
 
+def unique_violations(v: Column) -> Column:
+    """Rows minus distinct values, null counting as one value."""
+    any_null = F.max(v.isNull().cast("int"))
+    return F.count(F.lit(1)) - F.count_distinct(v) - F.coalesce(any_null, F.lit(0))
+
+
 def _rule(kind: str, v: Column) -> Column:
     if kind == "not_null":
         return F.count_if(v.isNull())
     if kind == "unique":
-        return F.count(F.lit(1)) - F.count_distinct(F.struct(v.alias("v")))
+        return unique_violations(v)
     if kind == "has_at":
         return F.count_if(v.isNotNull() & ~v.contains("@"))
     if kind == "positive":

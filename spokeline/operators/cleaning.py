@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokeline.functions import null_if_missing
+from spokeline.operators.checks import unique_violations
 
 CLEAN_CHECK_SCHEMA = T.StructType(
     [
@@ -78,7 +79,7 @@ def _violation(df: DataFrame, check: CleanCheck) -> Column:
         return F.count_if(reduce(or_, [F.col(f"`{c}`").isNull() for c in df.columns]))
     c = F.col(check.columns[0])
     if check.kind == "unique":
-        return F.count(F.lit(1)) - F.count_distinct(F.struct(c.alias("v")))
+        return unique_violations(c)
     if check.kind == "positive":
         return F.count_if(c <= 0)
     if check.kind == "non_negative":

@@ -149,3 +149,32 @@ def test_chain_follows_deep_chains_and_long_cycles(spark):
     mgr.update({3000: 777777, 3001: 3000, 3002: 3001})
     staffs = spark.createDataFrame(list(mgr.items()), "staff_id long, manager_id long")
     assert sorted((tuple(r) for r in people.reporting_chain(staffs).collect()), key=str) == _brute_chain(mgr)
+
+
+def test_golden_records_match_brute_force_on_odd_tables(spark, odd_dir):
+    raw = pd.read_parquet(f"{odd_dir}/customers.parquet")
+    rows = [(int(r.customer_id), r.email, r.phone) for r in raw.itertuples()]
+    cluster_of = {c: root for c, root, _ in _brute_clusters(rows)}
+    clean = {
+        "first_name": lambda v: v.strip(WHITESPACE).title(),
+        "last_name": lambda v: v.strip(WHITESPACE).title(),
+        "email": lambda v: v.strip(WHITESPACE).lower(),
+        "phone": lambda v: v.strip(WHITESPACE),
+    }
+    expected = {}
+    for r in raw.itertuples():
+        cid = int(r.customer_id)
+        rec = expected.setdefault(cluster_of[cid], {"ids": set(), **{f: None for f in clean}})
+        rec["ids"].add(cid)
+        for f, fn in clean.items():
+            v = getattr(r, f)
+            if not _missing(v):
+                cand = (cid, fn(v))
+                if rec[f] is None or cand < rec[f]:
+                    rec[f] = cand
+    want = sorted(
+        (k, len(v["ids"]), *[v[f][1] if v[f] else None for f in clean]) for k, v in expected.items()
+    )
+    customers = spark.read.parquet(f"{odd_dir}/customers.parquet")
+    golden = people.golden_records(customers, people.identity_clusters(customers))
+    assert sorted(tuple(r) for r in golden.collect()) == want
