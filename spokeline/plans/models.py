@@ -163,7 +163,8 @@ def demand_forecast(
     each product is a small aggregate, however much it sells.
     """
     weekly = weekly_units(order_items, shop_orders).join(products.select("product_id").distinct(), "product_id", "left_semi")
-    last_week = weekly.agg(F.max("week")).scalar()
+    # The last week of order history, from one aggregate over the order dates.
+    last_week = shop_orders.agg(F.date_trunc("week", F.max(parse_date("order_date"))).cast("date")).scalar()
     start = F.date_sub(last_week, 7 * (history_weeks - 1))
     x = (F.datediff(F.col("week"), start) / 7).cast("double")
     recent = weekly.where(F.col("week") >= start).select("product_id", x.alias("x"), F.col("units").alias("y"))
