@@ -14,14 +14,23 @@ from spokeline.sources.csv import read_csv_text
 SPREAD_MIN_BYTES = 1 << 20
 
 
-def _row_groups_and_bytes(spark: SparkSession, files: list[str]) -> tuple[int, int]:
-    """Row groups and bytes of Parquet files, from their footers."""
+def _total_bytes(spark: SparkSession, files: list[str]) -> int:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    groups = size = 0
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def _row_groups(spark: SparkSession, files: list[str]) -> int:
+    """Row groups of Parquet files, from their footers."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    groups = 0
     for f in files:
         path = jvm.org.apache.hadoop.fs.Path(f)
-        size += path.getFileSystem(conf).getFileStatus(path).getLen()
         reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
             jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf)
         )
@@ -29,7 +38,7 @@ def _row_groups_and_bytes(spark: SparkSession, files: list[str]) -> tuple[int, i
             groups += reader.getRowGroups().size()
         finally:
             reader.close()
-    return groups, size
+    return groups
 
 
 def spread_thin_scan(df: DataFrame) -> DataFrame:
@@ -48,8 +57,7 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
     files = df.inputFiles()
     if len(files) >= parallelism:
         return df
-    groups, size = _row_groups_and_bytes(spark, files)
-    if groups >= parallelism or size < SPREAD_MIN_BYTES:
+    if _total_bytes(spark, files) < SPREAD_MIN_BYTES or _row_groups(spark, files) >= parallelism:
         return df
     position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     return df.select("*", position.alias("_spread")).repartition(parallelism, "_spread").drop("_spread")
