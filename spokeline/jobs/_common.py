@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.sources.csv import replace_output
-from spokeline.sources.workspace import new_run_dir
+from spokeline.sources.workspace import new_run_dir, require_separate
 
 
-def run_dir(spark: SparkSession, out_dir: str | None, label: str) -> str:
-    return out_dir.rstrip("/") if out_dir else new_run_dir(spark, label)
+def run_dir(spark: SparkSession, out_dir: str | None, label: str, source: str | None = None) -> str:
+    """The caller's destination, or a fresh folder under the shared folder.
+
+    With ``source`` given, a destination overlapping the input is refused.
+    """
+    out = out_dir.rstrip("/") if out_dir else new_run_dir(spark, label)
+    if source is not None:
+        require_separate(out, source)
+    return out
 
 
 def settle(df: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def _t(spark, base_path):
 # Sources and sinks.
 def csv_scan(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Order lines written as headed CSV, then scanned back as text by header name."""
-    out = run_dir(spark, out_dir, "csv_scan")
+    out = run_dir(spark, out_dir, "csv_scan", base_path)
     write_csv(_t(spark, base_path).order_items, f"{out}/order_items.csv")
     return read_csv_text(spark, f"{out}/order_items.csv")
 
@@ -55,7 +55,7 @@ def csv_infer_nulls(spark: SparkSession, base_path: str) -> DataFrame:
 
 def csv_write_table(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """The cleaned stores table written as headed CSV to its own destination, read back."""
-    out = run_dir(spark, out_dir, "csv_write_table")
+    out = run_dir(spark, out_dir, "csv_write_table", base_path)
     cleaned, _ = clean_table(_t(spark, base_path).stores, "stores")
     replace_output(cleaned, f"{out}/stores.csv", owner="spokeline cleaned stores")
     return read_csv_text(spark, f"{out}/stores.csv")
@@ -63,7 +63,7 @@ def csv_write_table(spark: SparkSession, base_path: str, out_dir: str | None = N
 
 def csv_write_report(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """The category stock report written in key order as output/category_stocks_analysis.csv, read back."""
-    out = run_dir(spark, out_dir, "csv_write_report")
+    out = run_dir(spark, out_dir, "csv_write_report", base_path)
     t = _t(spark, base_path)
     path = f"{out}/output/category_stocks_analysis.csv"
     replace_output(reports.category_stocks(t.stocks, t.products, t.categories), path, owner="spokeline report category_stocks")

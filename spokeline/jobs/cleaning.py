@@ -12,7 +12,7 @@ from spokeline.sources import load_tables
 
 def _clean(spark: SparkSession, base_path: str, table: str, out_dir: str | None) -> DataFrame:
     cleaned, results = cleaning.clean_table(load_tables(spark, base_path).table(table), table)
-    cleaning.publish_cleaned(cleaned, results, table, run_dir(spark, out_dir, f"clean_{table}"))
+    cleaning.publish_cleaned(cleaned, results, table, run_dir(spark, out_dir, f"clean_{table}", base_path))
     return cleaned
 
 
@@ -63,5 +63,5 @@ def clean_stores(spark: SparkSession, base_path: str, out_dir: str | None = None
 
 def clean_all_tables(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Run all nine cleaners; per table, whether it was published and which check failed first."""
-    out = run_dir(spark, out_dir, "clean_all_tables")
+    out = run_dir(spark, out_dir, "clean_all_tables", base_path)
     return cleaning.clean_all(load_tables(spark, base_path).all(), out)

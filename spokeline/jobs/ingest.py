@@ -11,7 +11,7 @@ from spokeline.sources.csv import replace_output
 
 
 def _round_trip(spark: SparkSession, base_path: str, table: str, out_dir: str | None) -> DataFrame:
-    out = run_dir(spark, out_dir, f"csv_ingest_{table}")
+    out = run_dir(spark, out_dir, f"csv_ingest_{table}", base_path)
     return ingest.csv_round_trip(load_tables(spark, base_path).table(table), table, f"{out}/{table}.csv")
 
 
@@ -37,21 +37,21 @@ def csv_ingest_shop_orders(spark: SparkSession, base_path: str, out_dir: str | N
 
 def quarantine_order_items(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Split order lines into accepted and quarantined rows; returns the quarantine."""
-    out = run_dir(spark, out_dir, "quarantine_order_items")
+    out = run_dir(spark, out_dir, "quarantine_order_items", base_path)
     checked = ingest.with_order_item_reasons(load_tables(spark, base_path).order_items)
     return ingest.split_quarantine(checked, out, "order_items")
 
 
 def quarantine_shop_orders(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Split orders into accepted and quarantined rows; returns the quarantine."""
-    out = run_dir(spark, out_dir, "quarantine_shop_orders")
+    out = run_dir(spark, out_dir, "quarantine_shop_orders", base_path)
     checked = ingest.with_shop_order_reasons(load_tables(spark, base_path).shop_orders)
     return ingest.split_quarantine(checked, out, "shop_orders")
 
 
 def dedup_order_items(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Order lines without whole-row repeats, written and returned."""
-    out = run_dir(spark, out_dir, "dedup_order_items")
+    out = run_dir(spark, out_dir, "dedup_order_items", base_path)
     deduped = ingest.dedup_rows(load_tables(spark, base_path).order_items)
     replace_output(deduped, f"{out}/order_items", owner="spokeline dedup order_items", fmt="parquet")
     return spark.read.parquet(f"{out}/order_items")

@@ -17,7 +17,7 @@ def customer_identity_clusters(spark: SparkSession, base_path: str) -> DataFrame
 
 def customer_golden_records(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """One golden record per identity cluster; writes the records and the id-to-cluster map."""
-    out = run_dir(spark, out_dir, "customer_golden_records")
+    out = run_dir(spark, out_dir, "customer_golden_records", base_path)
     customers = load_tables(spark, base_path).customers
     clusters = people.identity_clusters(customers).checkpoint(eager=True)
     replace_output(clusters, f"{out}/cluster_map", owner="spokeline customer cluster map", fmt="parquet")

@@ -70,23 +70,23 @@ def quality_gate(spark: SparkSession, base_path: str) -> DataFrame:
 
 def publish_all_reports(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Validate, gate, and write every report whose upstream tables pass."""
-    out = run_dir(spark, out_dir, "publish_all_reports")
+    out = run_dir(spark, out_dir, "publish_all_reports", base_path)
     return publish.publish_reports(load_tables(spark, base_path).all(), out)
 
 
 def publish_category_reports(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Validate, gate, and write the category reports whose upstream tables pass."""
-    out = run_dir(spark, out_dir, "publish_category_reports")
+    out = run_dir(spark, out_dir, "publish_category_reports", base_path)
     return publish.publish_reports(load_tables(spark, base_path).all(), out, ("category_sales", "category_stocks"))
 
 
 def publish_product_reports(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Validate, gate, and write the product reports whose upstream tables pass."""
-    out = run_dir(spark, out_dir, "publish_product_reports")
+    out = run_dir(spark, out_dir, "publish_product_reports", base_path)
     return publish.publish_reports(load_tables(spark, base_path).all(), out, ("product_sales", "product_stocks"))
 
 
 def clean_then_publish_reports(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Clean all tables, gate on the cleaners' checks, and publish reports from cleaned tables."""
-    out = run_dir(spark, out_dir, "clean_then_publish_reports")
+    out = run_dir(spark, out_dir, "clean_then_publish_reports", base_path)
     return publish.clean_then_publish(load_tables(spark, base_path).all(), out)

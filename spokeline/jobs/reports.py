@@ -12,7 +12,7 @@ from spokeline.sources import load_tables
 
 def _run(spark: SparkSession, base_path: str, name: str, out_dir: str | None) -> DataFrame:
     report = settle(reports.build_report(name, load_tables(spark, base_path).all()))
-    write_report(report, run_dir(spark, out_dir, name), name)
+    write_report(report, run_dir(spark, out_dir, name, base_path), name)
     return report
 
 

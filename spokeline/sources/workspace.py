@@ -77,3 +77,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def require_separate(destination: str, source: str) -> None:
+    """Refuse a destination that is, contains or lies inside the source folder.
+
+    Spark reads lazily, so writing where the input lives could replace or
+    extend the very files being read.
+    """
+    dest = destination.rstrip("/") + "/"
+    src = source.rstrip("/") + "/"
+    if dest.startswith(src) or src.startswith(dest):
+        raise ValueError(f"destination {destination} overlaps the input {source}")

@@ -71,3 +71,12 @@ def test_watermark_discards_rows_later_than_the_bound(spark, scratch):
     # A row is late once it is older than the watermark left by the batch before it:
     # order 4 (file c) still counts, order 6 (file d) is discarded.
     assert days == {"2016-01-01": 2, "2016-01-02": 1, "2016-01-10": 1}
+
+
+def test_destination_inside_the_input_is_refused(spark, sf001):
+    import pytest
+
+    from spokeline.jobs import cleaning as clean_jobs
+
+    with pytest.raises(ValueError, match="overlaps the input"):
+        clean_jobs.clean_brands(spark, sf001, out_dir=f"{sf001}/cleaned")
