@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spokeline.functions import null_if_missing, parse_date, parse_double, strip_text, upper_text
 from spokeline.operators.measures import order_lines
+from spokeline.sources.catalog import spread_thin_scan
 
 FEATURES = [
     "lines",
@@ -45,6 +46,7 @@ def order_features(shop_orders: DataFrame, order_items: DataFrame, customers: Da
         parse_date("required_date").alias("required"),
         F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index")).alias("pos"),
     ).where(F.col("order_id").isNotNull())
+    positioned = spread_thin_scan(positioned, F.xxhash64(F.col("pos")))
     latest = positioned.groupBy("order_id").agg(
         F.max_by(F.struct("customer_id", "status", "ordered", "required"), "pos").alias("o")
     ).select("order_id", "o.*")

@@ -41,7 +41,7 @@ def _row_groups(spark: SparkSession, files: list[str]) -> int:
     return groups
 
 
-def spread_thin_scan(df: DataFrame) -> DataFrame:
+def spread_thin_scan(df: DataFrame, key=None) -> DataFrame:
     """Spread a scan whose files hold fewer row groups than the cluster has cores.
 
     A Parquet row group is read by one task, so a large file written as one
@@ -51,6 +51,9 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
     can skew it, and deterministic, so a retried task reproduces its rows.
     Footers are read only when the table has fewer files than cores; a table
     of many files, the normal case on a cluster, is returned unchanged.
+    ``key`` replaces the file position for a frame derived from the scan
+    (file metadata columns are only available on the scan itself); it must
+    be unique per row as well.
     """
     spark = df.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
@@ -59,8 +62,9 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
         return df
     if _total_bytes(spark, files) < SPREAD_MIN_BYTES or _row_groups(spark, files) >= parallelism:
         return df
-    position = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    return df.select("*", position.alias("_spread")).repartition(parallelism, "_spread").drop("_spread")
+    if key is None:
+        key = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return df.select("*", key.alias("_spread")).repartition(parallelism, "_spread").drop("_spread")
 
 
 TABLE_NAMES = (
