@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spokeline.functions import parse_double
 from spokeline.plans.reports import product_categories
+from spokeline.sources.catalog import spread_thin_scan
 
 # Relative standard deviation of the distinct-count sketches.  The stated
 # bound is 5% relative error per group; 1% keeps that beyond five sigma.
@@ -104,6 +105,7 @@ def sample_order_lines(
     rate.  ``sample_key`` is the hash, for drawing a nested smaller sample.
     """
     lines = order_items.select("*", F.col("_metadata.file_name").alias("_f"), F.col("_metadata.row_index").alias("_r"))
+    lines = spread_thin_scan(lines, F.xxhash64("_f", "_r"))
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in order_items.columns], F.col("_f"), F.col("_r"))
     unit = (F.pmod(key, F.lit(1_000_000)).cast("double") / 1_000_000).alias("sample_key")
     joined = lines.select(*order_items.columns, unit).join(product_categories(products, categories), "product_id")
