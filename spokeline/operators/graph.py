@@ -28,16 +28,16 @@ def connected_components(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
         group_min = m.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
         node_min = m.join(group_min, "grp").groupBy("node").agg(F.min("glabel").alias("nlabel"))
         stepped = labels.join(node_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nlabel", "label")).alias("label")
         )
         hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = stepped.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("hop", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        done = changed.isEmpty()
-        labels = jumped
-        if done:
+        jumped = (
+            stepped.join(hop, "label", "left")
+            .select("node", "old", F.least("label", F.coalesce("hop", "label")).alias("label"))
+            .checkpoint(eager=True)
+        )
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             return labels.withColumnRenamed("label", "component")
 
 
