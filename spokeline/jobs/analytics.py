@@ -135,3 +135,15 @@ def stock_cover_weeks(spark: SparkSession, base_path: str) -> DataFrame:
 def order_status_by_month(spark: SparkSession, base_path: str) -> DataFrame:
     """Orders per normalised status and order month."""
     return orders.order_status_by_month(_t(spark, base_path).shop_orders)
+
+
+def brand_stock_value(spark: SparkSession, base_path: str) -> DataFrame:
+    """Stock units, products and value at catalog prices per brand."""
+    t = _t(spark, base_path)
+    return catalog.brand_stock_value(t.stocks, t.products, t.brands)
+
+
+def category_discount_bands(spark: SparkSession, base_path: str) -> DataFrame:
+    """Lines, units and net sales per category name and discount band."""
+    t = _t(spark, base_path)
+    return sales.category_discount_bands(t.order_items, t.products, t.categories)

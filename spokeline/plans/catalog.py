@@ -251,3 +251,36 @@ SELECT product_id, product_name, CAST(units AS DOUBLE) AS stock_units,
        CASE WHEN sold > 0 THEN {_q.ratio('units * 8', 'sold')} END AS weeks_of_cover
 FROM j
 """
+
+
+def brand_stock_value(stocks: DataFrame, products: DataFrame, brands: DataFrame) -> DataFrame:
+    """Stock units, distinct stocked products and stock value at catalog prices per brand.
+
+    Stock rows are first summed per (product, store), then joined to the
+    catalog and brands; value counts rows where quantity and price parse.
+    """
+    priced = products.select("product_id", "brand_id", parse_decimal("list_price").alias("price"))
+    per_product = stock_partials(stocks).groupBy("product_id").agg(F.sum("qty_sum").alias("units"))
+    joined = per_product.join(priced, "product_id").join(brands.select("brand_id", "brand_name"), "brand_id")
+    totals = joined.groupBy("brand_id", "brand_name").agg(
+        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
+        F.count_distinct("product_id").alias("products"),
+        F.sum(F.col("units") * F.col("price")).alias("value"),
+    )
+    return totals.select(
+        "brand_id",
+        "brand_name",
+        "units",
+        "products",
+        F.bround(F.coalesce("value", F.lit(0).cast("decimal(38,6)")), 2).cast("double").alias("stock_value"),
+    )
+
+
+BRAND_STOCK_VALUE_SQL = f"""
+WITH s AS (SELECT product_id, sum({_q.num('quantity')}) AS units FROM stocks GROUP BY product_id),
+j AS (SELECT b.brand_id, b.brand_name, s.product_id, s.units, {_q.num('p.list_price')} AS price
+      FROM s JOIN products p ON s.product_id = p.product_id JOIN brands b ON p.brand_id = b.brand_id)
+SELECT brand_id, brand_name, CAST(trunc(coalesce(sum(units), 0)) AS BIGINT) AS units,
+       count(DISTINCT product_id) AS products, {_q.round2('coalesce(sum(units * price), 0)')} AS stock_value
+FROM j GROUP BY brand_id, brand_name
+"""

@@ -40,6 +40,8 @@ CASES = {
     "store_staff_summary": (analytics.store_staff_summary, integrity.STORE_STAFF_SUMMARY_SQL),
     "stock_cover_weeks": (analytics.stock_cover_weeks, catalog.STOCK_COVER_WEEKS_SQL),
     "order_status_by_month": (analytics.order_status_by_month, orders.ORDER_STATUS_BY_MONTH_SQL),
+    "brand_stock_value": (analytics.brand_stock_value, catalog.BRAND_STOCK_VALUE_SQL),
+    "category_discount_bands": (analytics.category_discount_bands, sales.CATEGORY_DISCOUNT_BANDS_SQL),
     "csv_ingest_products": (ingest.csv_ingest_products, ingest_plans.CSV_INGEST_PRODUCTS_SQL),
     "csv_ingest_stores": (ingest.csv_ingest_stores, ingest_plans.CSV_INGEST_STORES_SQL),
     "csv_ingest_shop_orders": (ingest.csv_ingest_shop_orders, ingest_plans.CSV_INGEST_SHOP_ORDERS_SQL),
