@@ -163,3 +163,23 @@ def test_publish_writes_only_passed_reports(spark, sf001, scratch):
     assert written == passed
     again = publish_reports(load_tables(spark, sf001).all(), scratch)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, status.collect()))
+
+
+def test_cleaning_keeps_every_row(spark, odd_dir):
+    from spokeline.sources import load_tables
+
+    tables = load_tables(spark, odd_dir)
+    for name in TABLES:
+        raw = tables.table(name)
+        cleaned, _ = clean_table(raw, name)
+        assert cleaned.count() == raw.count(), name
+        assert cleaned.columns == raw.columns, name
+
+
+def test_each_validator_scans_its_table_once(spark, sf001):
+    from spokeline.sources import load_tables
+
+    tables = load_tables(spark, sf001)
+    for name in TABLES:
+        plan = quality.validate_table(tables.table(name), name)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 1, name
