@@ -56,37 +56,56 @@ def referential_integrity(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def profile_table(df: DataFrame, table: str) -> DataFrame:
-    """One row per column: nulls, missing tokens, distinct values, longest text, padded values."""
+    """One row per column: nulls, missing tokens, distinct values, longest text, padded values.
+
+    Plain counts come from one aggregate over the table.  Exact distinct
+    counts come from the table unpivoted to narrow (column, value) pairs,
+    deduplicated on each executor before the shuffle, then counted per
+    column; this carries one value per row instead of every column.
+    """
+    fields = list(df.schema.fields)
     aggs = [F.count(F.lit(1)).alias("rows")]
-    entries = []
-    for i, field in enumerate(df.schema.fields):
+    for i, field in enumerate(fields):
         c = F.col(f"`{field.name}`")
         text = isinstance(field.dataType, T.StringType)
         aggs += [
             F.count_if(c.isNull()).alias(f"n{i}"),
             (F.count_if(c.isNotNull() & is_missing(c)) if text else F.lit(0)).alias(f"m{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
             (F.max(F.length(c)) if text else F.lit(None).cast("int")).alias(f"l{i}"),
             (F.count_if(strip_text(c) != c) if text else F.lit(0)).alias(f"p{i}"),
         ]
-        entries.append((i, field.name))
     counts = df.agg(*aggs)
     rows = F.array(
         *[
             F.struct(
-                F.lit(table).alias("table_name"),
-                F.lit(name).alias("column_name"),
+                F.lit(i).alias("i"),
+                F.lit(f.name).alias("column_name"),
                 F.col("rows").cast("long").alias("row_count"),
                 F.col(f"n{i}").cast("long").alias("null_count"),
                 F.col(f"m{i}").cast("long").alias("missing_count"),
-                F.col(f"d{i}").cast("long").alias("distinct_count"),
                 F.col(f"l{i}").cast("int").alias("max_length"),
                 F.col(f"p{i}").cast("long").alias("padded_count"),
             )
-            for i, name in entries
+            for i, f in enumerate(fields)
         ]
     )
-    return counts.select(F.inline(rows))
+    stats = counts.select(F.inline(rows))
+    pairs = df.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"`{f.name}`").cast("string").alias("v")) for i, f in enumerate(fields)])
+        )
+    ).where(F.col("v").isNotNull())
+    distinct = pairs.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return stats.join(distinct, "i", "left").select(
+        F.lit(table).alias("table_name"),
+        "column_name",
+        "row_count",
+        "null_count",
+        "missing_count",
+        F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
+        "max_length",
+        "padded_count",
+    )
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
