@@ -102,7 +102,7 @@ def ratio_of_aggregates(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 # Checks.
-def _checks_of(spark, base_path, kinds) -> DataFrame:
+def _validator_checks(spark, base_path, kinds) -> DataFrame:
     t = _t(spark, base_path)
     parts = [validate(t.table(name), VALIDATION_RULES[name]).where(F.col("check_name").isin(*kinds)) for name in TABLES]
     return reduce(DataFrame.unionByName, parts)
@@ -110,42 +110,42 @@ def _checks_of(spark, base_path, kinds) -> DataFrame:
 
 def check_non_empty(spark: SparkSession, base_path: str) -> DataFrame:
     """Whether each of the nine tables has rows."""
-    return _checks_of(spark, base_path, ["non_empty"])
+    return _validator_checks(spark, base_path, ["non_empty"])
 
 
 def check_column_present(spark: SparkSession, base_path: str) -> DataFrame:
     """Presence of every required column of the nine tables."""
-    return _checks_of(spark, base_path, ["column_present"])
+    return _validator_checks(spark, base_path, ["column_present"])
 
 
 def check_not_null(spark: SparkSession, base_path: str) -> DataFrame:
     """Null counts of every required column of the nine tables."""
-    return _checks_of(spark, base_path, ["not_null"])
+    return _validator_checks(spark, base_path, ["not_null"])
 
 
 def check_unique_key(spark: SparkSession, base_path: str) -> DataFrame:
     """Repeated ids of the seven keyed tables (null counts as one value)."""
-    return _checks_of(spark, base_path, ["unique"])
+    return _validator_checks(spark, base_path, ["unique"])
 
 
 def check_email(spark: SparkSession, base_path: str) -> DataFrame:
     """Present emails without '@' among customers and staff."""
-    return _checks_of(spark, base_path, ["has_at"])
+    return _validator_checks(spark, base_path, ["has_at"])
 
 
 def check_positive(spark: SparkSession, base_path: str) -> DataFrame:
     """Order-line quantities that are not positive."""
-    return _checks_of(spark, base_path, ["positive"])
+    return _validator_checks(spark, base_path, ["positive"])
 
 
 def check_non_negative(spark: SparkSession, base_path: str) -> DataFrame:
     """Negative line prices and stock quantities."""
-    return _checks_of(spark, base_path, ["non_negative"])
+    return _validator_checks(spark, base_path, ["non_negative"])
 
 
 def check_between(spark: SparkSession, base_path: str) -> DataFrame:
     """Discounts outside [0, 1]."""
-    return _checks_of(spark, base_path, ["unit_range"])
+    return _validator_checks(spark, base_path, ["unit_range"])
 
 
 def check_input_contract(spark: SparkSession, base_path: str) -> DataFrame:
