@@ -28,6 +28,8 @@ from spokeline.jobs._common import run_dir
 from spokeline.operators.checks import MissingColumnsError, require_columns, validate, ValidationRules
 from spokeline.operators.cleaning import CleanCheck, CleanSpec, check_cleaned, clean_frame
 from spokeline.operators.measures import line_amount, order_lines, stock_partials
+from spokeline.plans import duckdb_sql as _q
+from spokeline.plans import quality as quality_plans
 from spokeline.plans import reports
 from spokeline.plans.cleaning import clean_table
 from spokeline.plans.retail import CLEAN_SPECS, TABLES, VALIDATION_RULES
@@ -326,3 +328,50 @@ def round_half_even(spark: SparkSession, base_path: str) -> DataFrame:
     """Per-product net sales rounded to cents, ties to even, from the exact sum."""
     parts = reports.sales_per_product(_t(spark, base_path).order_items)
     return parts.select("product_id", round_decimal(F.coalesce("amount_sum", F.lit(0).cast("decimal(38,6)")), 2).alias("total_sales"))
+
+
+# Reference SQL (DuckDB) for the blocks whose result it states exactly.
+def _scorecard_rows(kind: str) -> str:
+    return f"SELECT * FROM ({quality_plans.SCORECARD_SQL}) WHERE check_name = '{kind}'"
+
+
+CHECK_NON_EMPTY_SQL = _scorecard_rows("non_empty")
+CHECK_COLUMN_PRESENT_SQL = _scorecard_rows("column_present")
+CHECK_NOT_NULL_SQL = _scorecard_rows("not_null")
+CHECK_UNIQUE_KEY_SQL = _scorecard_rows("unique")
+CHECK_EMAIL_SQL = _scorecard_rows("has_at")
+CHECK_POSITIVE_SQL = _scorecard_rows("positive")
+CHECK_NON_NEGATIVE_SQL = _scorecard_rows("non_negative")
+CHECK_BETWEEN_SQL = _scorecard_rows("unit_range")
+
+AGG_ROW_COUNT_SQL = "\nUNION ALL\n".join(f"SELECT '{n}' AS table_name, count(*) AS rows FROM {n}" for n in TABLES)
+
+TO_NUMBER_SQL = (
+    f"SELECT order_id, item_id, {_q.dbl('quantity')} AS quantity, {_q.dbl('list_price')} AS list_price, "
+    f"{_q.dbl('discount')} AS discount FROM order_items"
+)
+
+TO_TIMESTAMP_SQL = (
+    f"SELECT order_id, {_q.date('order_date')} AS order_date, {_q.date('required_date')} AS required_date, "
+    f"{_q.date('shipped_date')} AS shipped_date FROM shop_orders"
+)
+
+CLIP_SQL = (
+    f"SELECT order_id, item_id, CASE WHEN {_q.dbl('discount')} < 0 THEN 0.0 WHEN {_q.dbl('discount')} > 1 THEN 1.0 "
+    f"ELSE {_q.dbl('discount')} END AS discount FROM order_items"
+)
+
+SALE_AMOUNT_SQL = (
+    f"SELECT order_id, item_id, product_id, CAST({_q.num('quantity')} * {_q.num('list_price')} * (1 - {_q.num('discount')}) AS DOUBLE) "
+    "AS sale_amount FROM order_items"
+)
+
+JOIN_PRODUCT_CATEGORY_SQL = """
+SELECT c.category_id, p.product_id, p.product_name, p.brand_id, p.model_year, p.list_price, c.category_name
+FROM products p JOIN categories c ON p.category_id = c.category_id
+"""
+
+JOIN_STOCKS_PRODUCT_SQL = """
+SELECT s.product_id, s.store_id, s.quantity, p.product_name, p.brand_id, p.category_id, p.model_year, p.list_price
+FROM stocks s JOIN products p ON s.product_id = p.product_id
+"""
