@@ -25,9 +25,9 @@ from spokeline.functions import (
     upper_text,
 )
 from spokeline.jobs._common import run_dir
-from spokeline.operators.checks import MissingColumnsError, require_columns, validate, ValidationRules
+from spokeline.operators.checks import MissingColumnsError, require_columns, validate
 from spokeline.operators.cleaning import CleanCheck, CleanSpec, check_cleaned, clean_frame
-from spokeline.operators.measures import line_amount, order_lines, stock_partials
+from spokeline.operators.measures import order_lines, stock_partials
 from spokeline.plans import duckdb_sql as _q
 from spokeline.plans import quality as quality_plans
 from spokeline.plans import reports

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from spokeline.plans.cleaning import publish_cleaned
 from spokeline.plans.publish import publish_reports
-from spokeline.plans.retail import TABLES
 from spokeline.sources import load_tables
 from spokeline.sources.workspace import list_names
 from spokeline.streaming import jobs

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spokeline.operators.checks import failed_tables
 from spokeline.plans import quality
 from spokeline.plans.cleaning import clean_summary, clean_table
 from spokeline.plans.retail import TABLES, VALIDATION_RULES

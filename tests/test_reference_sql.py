@@ -2,7 +2,7 @@
 
 import pytest
 
-from spokeline.jobs import analytics, approx, ingest, quality, reports as report_jobs, streams
+from spokeline.jobs import analytics, ingest, quality, reports as report_jobs, streams
 from spokeline.plans import catalog, integrity, orders, quality as quality_plans, reports, sales
 from spokeline.plans import ingest as ingest_plans
 from spokeline.streaming import reference_sql
