@@ -41,6 +41,17 @@ def _row_groups(spark: SparkSession, files: list[str]) -> int:
     return groups
 
 
+def is_thin(df: DataFrame) -> bool:
+    """Whether a Parquet scan holds fewer row groups than the cluster has cores
+    while being large enough (``SPREAD_MIN_BYTES``) for that to matter."""
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if len(files) >= parallelism:
+        return False
+    return _total_bytes(spark, files) >= SPREAD_MIN_BYTES and _row_groups(spark, files) < parallelism
+
+
 def spread_thin_scan(df: DataFrame, key=None) -> DataFrame:
     """Spread a scan whose files hold fewer row groups than the cluster has cores.
 
@@ -55,13 +66,9 @@ def spread_thin_scan(df: DataFrame, key=None) -> DataFrame:
     (file metadata columns are only available on the scan itself); it must
     be unique per row as well.
     """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) >= parallelism:
-        return df
-    if _total_bytes(spark, files) < SPREAD_MIN_BYTES or _row_groups(spark, files) >= parallelism:
+    if not is_thin(df):
         return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
     if key is None:
         key = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     return df.select("*", key.alias("_spread")).repartition(parallelism, "_spread").drop("_spread")
