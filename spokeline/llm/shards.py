@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Shards and key buckets for each shuffle partition.
-PER_PARTITION = 4
+#: Shards and key buckets for each shuffle partition: enough for an even deal, few enough for full arrays.
+PER_PARTITION = 2
 
 
 def partitions(df: DataFrame) -> int:
