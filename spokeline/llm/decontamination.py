@@ -193,7 +193,7 @@ def _frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, i
     return out, total
 
 
-def build_indexes(docs: DataFrame, benchmark: DataFrame, rank: int = 64, near: float = 0.65, share: float = 0.6, answer: float = 0.5) -> Iterator[Index]:
+def build_indexes(docs: DataFrame, benchmark: DataFrame, rank: int = 64, near: float = 0.7, share: float = 0.6, answer: float = 0.5) -> Iterator[Index]:
     """An index for each block of ``benchmark`` (``item_id``, ``text``); items without words are left out."""
     items = benchmark.selectExpr("item_id", "cast(text as string) text").where("text is not null")
     blocks = -(-items.count() // BLOCK)
@@ -218,8 +218,12 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, rank: int = 64, near: f
         # an item's last half alone is a passage only if the item has no other
         whole = np.ones(passages.halves, dtype=bool)
         whole[1:] = (passages.owner[1:] != passages.owner[:-1]) | np.append(passages.owner[2:] == passages.owner[1:-1], False)
+        # an item shorter than a passage never fills one: measure it by what it can reach
+        filled = np.bincount(passages.half, minlength=passages.halves + 1)
+        filled = filled[:-1] + np.where(np.append(passages.owner[1:] == passages.owner[:-1], False), filled[1:], 0)
+        vectors = _vectors(passages, directions, weights) * np.sqrt(2 * STEP / np.clip(filled, STEP / 2, 2 * STEP))[:, None].astype(np.float32)
         lower = [_WORD.findall("".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in t)) for t in texts]
-        yield Index([i for i, _ in rows], lower, vocabulary, weights, directions, _vectors(passages, directions, weights)[whole], passages.owner[whole], near, share, answer)
+        yield Index([i for i, _ in rows], lower, vocabulary, weights, directions, vectors[whole], passages.owner[whole], near, share, answer)
 
 
 def _slices(batches: Iterator[pa.RecordBatch], size: int = 500) -> Iterator[pa.RecordBatch]:

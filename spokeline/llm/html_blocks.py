@@ -44,7 +44,6 @@ def blocks(page: str | None) -> list[Block]:
     names: tuple[str, ...] = ()
     parts: list[str] = []
     linked = links = at = 0
-    hidden = ""
 
     def flush() -> None:
         nonlocal linked
@@ -54,16 +53,13 @@ def blocks(page: str | None) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for m in _TOKEN.finditer(page):
-        if m.start() > at and not hidden:
+    while m := _TOKEN.search(page, at):
+        if m.start() > at:
             text = page[at : m.start()]
             parts.append(html.unescape(text) if "&" in text else text)
             linked += len(text) if links else 0
         at = m.end()
         tag = (m["tag"] or "").lower()
-        if hidden:
-            hidden = "" if m["close"] and tag == hidden else hidden
-            continue
         if not tag:
             continue
         if tag == "br":
@@ -79,14 +75,14 @@ def blocks(page: str | None) -> list[Block]:
                         del stack[i:]
                         break
             elif tag in _UNSEEN:
-                hidden = "" if m["rest"].endswith("/") else tag
+                end = None if m["rest"].endswith("/") else re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>|\Z", re.IGNORECASE).search(page, at)
+                at = end.end() if end else at
             elif tag not in _VOID:
                 if stack and (stack[-1][0] == "p" or stack[-1][0] in _IMPLIED.get(tag, ())):
                     stack.pop()
                 found = [a or b or c for a, b, c in _NAMES.findall(m["rest"])] if m["rest"] else []
                 stack.append((tag, (tag, *["." + w for f in found for w in re.split(r"[^a-z]+", f.lower()) if w])))
             names = tuple(n for _, own in stack for n in own)
-    if not hidden:
-        parts.append(html.unescape(page[at:]))
+    parts.append(html.unescape(page[at:]))
     flush()
     return out

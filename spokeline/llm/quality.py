@@ -32,6 +32,8 @@ HEURISTICS = {
 }
 #: A bad vote needs this many words; fewer say too little.
 ENOUGH = 8
+#: A heuristic condemns at most this share of good documents.
+FALSE_ALARMS = 0.01
 FEATURES = 1 << 16
 _KIND = np.zeros(256, dtype=np.uint8)  # 0 other, 1 capital, 2 small letter or part of one, 3 digit, 4 space
 _KIND[65:91], _KIND[97:123], _KIND[128:], _KIND[48:58], _KIND[[32, 9, 10, 11, 12, 13]] = 1, 2, 2, 3, 4
@@ -104,9 +106,10 @@ def estimate_goodness(patterns: dict[str, int], rounds: int = 100) -> dict[str,
     good = np.clip(((cast == 0).sum(axis=1) - 1.5 * (cast == 2).sum(axis=1)) / opinion, 0.02, 0.98)
     for _ in range(rounds):
         sides = []
-        for share in (weight * good, weight * (1 - good)):
+        for share, most in ((weight * good, FALSE_ALARMS), (weight * (1 - good), 1.0)):
             chance = np.array([[share[cast[:, h] == v].sum() + 0.5 for v in range(3)] for h in range(cast.shape[1])])
             chance /= chance.sum(axis=1, keepdims=True)
+            chance[:, 2] = np.minimum(chance[:, 2], most)
             sides.append(np.log(share.sum() + 0.5) + np.log(chance[np.arange(cast.shape[1]), cast]).sum(axis=1))
         good = 1 / (1 + np.exp(np.clip(sides[1] - sides[0], -50, 50)))
     return dict(zip(keys, good.tolist(), strict=True))
