@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 
 #: Distinct words after which a worker forgets what it has encoded; bounds its memory, not the result.
-MAX_WORDS = 400_000
+MAX_WORDS = 250_000
 _SPACES = regex.compile(r"\p{White_Space}+")
 SCHEMA = "doc_id long, n_tokens long, ids string, decoded string"
 
@@ -106,7 +106,9 @@ class Vocabulary:
         """
         before, last, ends = "", [""], len(self.end) > 0
         for word in words:
-            shared = len(os.path.commonprefix((before, word)))
+            shared, most = 0, min(len(before), len(word))
+            while shared < most and before[shared] == word[shared]:
+                shared += 1
             del last[shared + 1 :]
             for n in range(len(last), len(word) + (not ends)):
                 last.append(self._last_token(word[:n], last, ""))
@@ -154,7 +156,7 @@ class Encoder:
     def learn(self, chunks: set[str]) -> None:
         """Encode the chunks that are new, each distinct word once."""
         ids, symbols = self.vocabulary.ids, self.symbols
-        new = {c: [w if w.isascii() and w.isprintable() else "".join([symbols[b] for b in w.encode()]) for w in self.vocabulary.split.findall(c)] for c in chunks - self.encoded.keys()}
+        new = {c: [w if w.isascii() and w.isprintable() else "".join([symbols[b] for b in w.encode()]) for w in ((c,) if c.isascii() and c.isalpha() else self.vocabulary.split.findall(c))] for c in chunks - self.encoded.keys()}
         words = sorted({w for ws in new.values() for w in ws})
         tokens = {w: " ".join([str(ids[t]) for t in ts]) for w, ts in zip(words, self.vocabulary.encode_words(words), strict=True)}
         for chunk, ws in new.items():
@@ -180,17 +182,6 @@ class Encoder:
         return ids, back
 
 
-_encoders: dict[str, Encoder] = {}
-
-
-def _encoder(spec: str) -> Encoder:
-    """This worker's encoder for a tokenizer file's content, kept between batches."""
-    if spec not in _encoders:
-        _encoders.clear()
-        _encoders[spec] = Encoder(Vocabulary(spec))
-    return _encoders[spec]
-
-
 def read_vocabulary(path: str | None = None) -> str:
     """The content of a tokenizer file; by default the word-level one in ``$TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
@@ -209,7 +200,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = Encoder(Vocabulary(shared.value))  # its memory ends with the task
         for batch in batches:
             for at in range(0, max(len(batch), 1), 1000):
                 part = batch.slice(at, 1000)
