@@ -25,8 +25,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from spokeline.llm.words import release_memory
+
 #: Distinct words after which a worker forgets what it has encoded; bounds its memory, not the result.
-MAX_WORDS = 250_000
+MAX_WORDS = 150_000
 _SPACES = regex.compile(r"\p{White_Space}+")
 SCHEMA = "doc_id long, n_tokens long, ids string, decoded string"
 
@@ -200,6 +202,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encoder = Encoder(Vocabulary(shared.value))  # its memory ends with the task
         for batch in batches:
             for at in range(0, max(len(batch), 1), 1000):

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm.words import Words, hash_words, split_words
+from spokeline.llm.words import Words, hash_words, release_memory, split_words
 
 #: Words from one passage's start to the next; a passage is two steps long.
 STEP = 12
@@ -227,9 +227,12 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, rank: int = 64, near: f
 
 
 def _slices(batches: Iterator[pa.RecordBatch], size: int = 500) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), size):
-            yield batch.slice(at, size)
+    try:
+        for batch in batches:
+            for at in range(0, len(batch), size):
+                yield batch.slice(at, size)
+    finally:
+        release_memory()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:

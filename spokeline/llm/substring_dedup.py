@@ -17,18 +17,38 @@ left of them.
 
 from __future__ import annotations
 
+from inspect import signature
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from spokeline.llm.shards import PER_PARTITION, by_group, groups, into_shards, packed, partitions, received, sends
-from spokeline.llm.words import Words, hash_windows, hash_words, split_words, window_starts
+from spokeline.llm.words import Words, hash_windows, hash_words, release_memory, split_words, window_starts
 
 _ANCHOR_HITS = "shard int, bucket int, keys binary"
 _LAST = np.iinfo(np.int64).max
 
 
+def _tidy(work):
+    """The same work on groups, with the memory of its arrays given back after each."""
+
+    def one(table: pa.Table) -> pa.Table:
+        try:
+            return work(table)
+        finally:
+            release_memory()
+
+    def two(table: pa.Table, replies: pa.Table) -> pa.Table:
+        try:
+            return work(table, replies)
+        finally:
+            release_memory()
+
+    return one if len(signature(work).parameters) == 1 else two
+
+
 def _ids(table: pa.Table) -> np.ndarray:
     """Document ids; rows without one rank after all others."""
     return table.column("doc_id").fill_null(_LAST).to_numpy()
@@ -181,10 +201,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, carry: bool = Fa
     block = (window + 1) // 2
     buckets = partitions(docs) * PER_PARTITION
     shards = into_shards(docs, carry)
-    probes = by_group(shards, "shard", _probe(block, buckets), "shard int, bucket int, keys binary, flags binary")
+    probes = by_group(shards, "shard", _tidy(_probe(block, buckets)), "shard int, bucket int, keys binary, flags binary")
     hits = by_group(probes, "bucket", _match, _ANCHOR_HITS)
-    windows = shards.groupBy("shard").cogroup(hits.groupBy("shard")).applyInArrow(_extend(window, block, buckets), "shard int, bucket int, keys binary, firsts binary")
+    windows = shards.groupBy("shard").cogroup(hits.groupBy("shard")).applyInArrow(_tidy(_extend(window, block, buckets)), "shard int, bucket int, keys binary, firsts binary")
     earlier = by_group(windows, "bucket", _earliest, _ANCHOR_HITS)
     rest = [shards.schema["rest"]] if "rest" in shards.columns else []
     fields = [T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), *rest]
-    return shards.groupBy("shard").cogroup(earlier.groupBy("shard")).applyInArrow(_cut(window), T.StructType(fields))
+    return shards.groupBy("shard").cogroup(earlier.groupBy("shard")).applyInArrow(_tidy(_cut(window)), T.StructType(fields))

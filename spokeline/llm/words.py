@@ -19,7 +19,7 @@ _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Bytes hashed together; bounds the working memory beside the text itself.
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 
 _rng = np.random.default_rng(20240229)
 _BYTE_VALUES = [_rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for _ in range(2)]
@@ -27,6 +27,12 @@ _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _MASK = (1 << 64) - 1
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine; Spark keeps its Python workers, and what they hold, for later tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 @dataclass
 class Words:
     """``data[starts[i]:ends[i]]`` is word i; document d holds words ``first[d]`` up to ``first[d + 1]``."""
