@@ -25,7 +25,7 @@ from spokeline.functions import (
     upper_text,
 )
 from spokeline.jobs._common import run_dir
-from spokeline.operators.checks import MissingColumnsError, require_columns, validate
+from spokeline.operators.checks import MissingColumnsError, check_plan, require_columns, validate
 from spokeline.operators.cleaning import CleanCheck, CleanSpec, check_cleaned, clean_frame
 from spokeline.operators.measures import order_lines, stock_partials
 from spokeline.plans import duckdb_sql as _q
@@ -106,7 +106,11 @@ def ratio_of_aggregates(spark: SparkSession, base_path: str) -> DataFrame:
 # Checks.
 def _validator_checks(spark, base_path, kinds) -> DataFrame:
     t = _t(spark, base_path)
-    parts = [validate(t.table(name), VALIDATION_RULES[name]).where(F.col("check_name").isin(*kinds)) for name in TABLES]
+    parts = [
+        validate(t.table(name), VALIDATION_RULES[name], tuple(kinds))
+        for name in TABLES
+        if any(kind in kinds for kind, _ in check_plan(VALIDATION_RULES[name]))
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -231,10 +235,10 @@ def group_by_one_key(spark: SparkSession, base_path: str) -> DataFrame:
 
 def group_by_many_keys(spark: SparkSession, base_path: str) -> DataFrame:
     """Stock rows per (product_id, product_name), dropping rows with a null key."""
-    rows = join_stocks_product(spark, base_path)
-    return rows.dropna(subset=["product_id", "product_name"]).groupBy("product_id", "product_name").agg(
-        F.count(F.lit(1)).alias("stock_rows")
-    )
+    t = _t(spark, base_path)
+    per_product = t.stocks.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    named = t.products.select("product_id", "product_name").dropna()
+    return per_product.join(named, "product_id").groupBy("product_id", "product_name").agg(F.sum("n").alias("stock_rows"))
 
 
 def agg_sum(spark: SparkSession, base_path: str) -> DataFrame:

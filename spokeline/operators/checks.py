@@ -99,21 +99,23 @@ def check_plan(rules: ValidationRules) -> list[tuple[str, str | None]]:
     return plan
 
 
-def validate(df: DataFrame, rules: ValidationRules) -> DataFrame:
+def validate(df: DataFrame, rules: ValidationRules, kinds: tuple[str, ...] | None = None) -> DataFrame:
     """One row per check with its violation count and verdict.
 
+    With ``kinds``, only the checks of these names run; they keep their order number.
+
     Each column a check reads is normalised once (missing text to null,
     numbers parsed) in a projection below the single aggregate.  A missing
     column fails its presence check; the checks that would read it get null
     violations and a null verdict, so Spark never sees an unresolved name.
     """
     present = set(df.columns)
-    plan = check_plan(rules)
-    read = sorted({c for k, c in plan if c is not None and c in present and k != "column_present"})
+    plan = [(order, kind, column) for order, (kind, column) in enumerate(check_plan(rules), start=1) if kinds is None or kind in kinds]
+    read = sorted({c for _, k, c in plan if c is not None and c in present and k != "column_present"})
     values = df.select(*[_value(df, c, rules.numeric).alias(f"_v_{c}") for c in read]) if read else df.select()
     aggs = [F.count(F.lit(1)).alias("row_count")]
     entries = []
-    for order, (kind, column) in enumerate(plan, start=1):
+    for order, kind, column in plan:
         if kind == "non_empty":
             violation = F.col("row_count").eqNullSafe(0).cast("long")
             entries.append((order, kind, column, violation))

@@ -22,8 +22,15 @@ SALES_PARTIALS = ("qty_sum", "amount_sum", "disc_sum", "disc_n")
 
 
 def line_amount(qty: Column, price: Column, disc: Column) -> Column:
-    """Net revenue of a line: quantity x line price x (1 - discount); null if any part is."""
-    return qty * price * (F.lit(1) - disc)
+    """Net revenue of a line: quantity x line price x (1 - discount); null if any part is.
+
+    The factors of ordinary lines take few enough digits for an exact product.
+    Others are multiplied as doubles and count with some 15 digits.
+    """
+    q, p, d = qty.try_cast("decimal(12,4)"), price.try_cast("decimal(12,4)"), disc.try_cast("decimal(10,8)")
+    exact = (q == qty) & (p == price) & (d == disc)
+    wide = qty.cast("double") * price.cast("double") * (F.lit(1.0) - disc.cast("double"))
+    return F.when(exact, q * p * (F.lit(1) - d)).otherwise(wide.try_cast("decimal(37,16)"))
 
 
 def measure(df: DataFrame, column: str) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from spokeline.functions import parse_double
 from spokeline.plans.reports import product_categories
-from spokeline.sources.catalog import spread_thin_scan
 
 # Relative standard deviation of the distinct-count sketches.  The stated
 # bound is 5% relative error per group; 1% keeps that beyond five sigma.
@@ -24,11 +23,11 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_product_store_coverage(stocks: DataFrame, products: DataFrame) -> DataFrame:
-    """Estimated distinct stores holding each product (zero quantities count)."""
-    joined = stocks.select("product_id", "store_id").join(products.select("product_id", "product_name"), "product_id")
-    return joined.groupBy("product_id", "product_name").agg(
-        F.approx_count_distinct("store_id", DISTINCT_RSD).cast("double").alias("store_coverage_est")
-    )
+    """Distinct stores holding each product (zero quantities count)."""
+    # A product is held by few enough stores to count its distinct pairs, which
+    # also spreads a product that every store stocks.
+    stores = stocks.select("product_id", "store_id").distinct().groupBy("product_id").agg(F.count("store_id").cast("double").alias("store_coverage_est"))
+    return products.select("product_id", "product_name").distinct().join(stores, "product_id")
 
 
 def approx_customers_per_category(
@@ -105,7 +104,6 @@ def sample_order_lines(
     rate.  ``sample_key`` is the hash, for drawing a nested smaller sample.
     """
     lines = order_items.select("*", F.col("_metadata.file_name").alias("_f"), F.col("_metadata.row_index").alias("_r"))
-    lines = spread_thin_scan(lines, F.xxhash64("_f", "_r"))
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in order_items.columns], F.col("_f"), F.col("_r"))
     unit = (F.pmod(key, F.lit(1_000_000)).cast("double") / 1_000_000).alias("sample_key")
     joined = lines.select(*order_items.columns, unit).join(product_categories(products, categories), "product_id")

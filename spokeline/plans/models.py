@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from spokeline.functions import null_if_missing, parse_date, parse_double, strip_text, upper_text
 from spokeline.operators.measures import order_lines
-from spokeline.sources.catalog import spread_thin_scan
 
 FEATURES = [
     "lines",
@@ -46,7 +45,6 @@ def order_features(shop_orders: DataFrame, order_items: DataFrame, customers: Da
         parse_date("required_date").alias("required"),
         F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index")).alias("pos"),
     ).where(F.col("order_id").isNotNull())
-    positioned = spread_thin_scan(positioned, F.xxhash64(F.col("pos")))
     latest = positioned.groupBy("order_id").agg(
         F.max_by(F.struct("customer_id", "status", "ordered", "required"), "pos").alias("o")
     ).select("order_id", "o.*")
@@ -107,7 +105,8 @@ def order_features(shop_orders: DataFrame, order_items: DataFrame, customers: Da
         ),
         F.coalesce("email_invalid", F.lit(1.0)).alias("email_invalid"),
         F.coalesce("has_phone", F.lit(0.0)).alias("has_phone"),
-        F.col("status").isNotNull().alias("labeled"),
+        # the outcome of pending and processing orders is not known yet
+        F.coalesce(F.col("status").isin("COMPLETED", "REJECTED"), F.lit(False)).alias("labeled"),
         (F.pmod(F.xxhash64("order_id", F.lit(7)), F.lit(10)) < 8).alias("train"),
     )
 
@@ -154,33 +153,35 @@ def weekly_units(order_items: DataFrame, shop_orders: DataFrame) -> DataFrame:
     return lines.join(weeks, "order_id").groupBy("product_id", "week").agg(F.coalesce(F.sum("q"), F.lit(0.0)).alias("units"))
 
 
-def demand_forecast(
-    order_items: DataFrame, shop_orders: DataFrame, products: DataFrame, horizon: int = 8, history_weeks: int = 26
-) -> DataFrame:
-    """Forecast weekly units per catalog product for the next ``horizon`` weeks.
+def demand_forecast(order_items: DataFrame, shop_orders: DataFrame, products: DataFrame, horizon: int = 8) -> DataFrame:
+    """Forecast weekly units of every catalog product for the next ``horizon`` weeks.
 
-    Per product, a least-squares line through the last ``history_weeks``
-    weeks (weeks without sales count as zero) is extended forward and
-    floored at zero.  The fit needs only sums over the observed weeks, so
-    each product is a small aggregate, however much it sells.
+    Per product, a least-squares line through all complete weeks of order
+    history (weeks without sales count as zero) is extended forward and
+    floored at zero.  A last week that the history covers only in part is left
+    out.  The fit needs only sums over the weeks, so each product is a small
+    aggregate, however much it sells.  Without one complete week there is no
+    forecast.
     """
-    weekly = weekly_units(order_items, shop_orders).join(products.select("product_id").distinct(), "product_id", "left_semi")
-    # The last week of order history, from one aggregate over the order dates.
-    last_week = shop_orders.agg(F.date_trunc("week", F.max(parse_date("order_date"))).cast("date")).scalar()
-    start = F.date_sub(last_week, 7 * (history_weeks - 1))
-    x = (F.datediff(F.col("week"), start) / 7).cast("double")
-    recent = weekly.where(F.col("week") >= start).select("product_id", x.alias("x"), F.col("units").alias("y"))
-    sums = recent.groupBy("product_id").agg(F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
-    n = float(history_weeks)
+    day = parse_date("order_date")
+    span = shop_orders.agg(
+        F.date_trunc("week", F.min(day)).cast("date").alias("first"),
+        F.date_sub(F.date_trunc("week", F.date_add(F.max(day), 1)).cast("date"), 7).alias("last"),
+    ).first()
+    n = float((span["last"] - span["first"]).days // 7 + 1) if span["first"] else 0.0
+    catalog = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    weekly = weekly_units(order_items, shop_orders).where(F.col("week") <= F.lit(span["last"]))
+    x = (F.datediff(F.col("week"), F.lit(span["first"])) / 7).cast("double")
+    sums = weekly.groupBy("product_id").agg(F.sum("units").alias("sy"), F.sum(x * F.col("units")).alias("sxy"))
+    sums = catalog.join(sums, "product_id", "left").fillna(0.0, ["sy", "sxy"])
     sx = n * (n - 1) / 2
-    sxx = (n - 1) * n * (2 * n - 1) / 6
-    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
-    intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
-    fitted = sums.select("product_id", slope.alias("b"), intercept.alias("a"))
-    ahead = fitted.select("product_id", "a", "b", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    spread = n * (n - 1) * n * (2 * n - 1) / 6 - sx * sx
+    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(spread) if spread else F.lit(0.0)
+    fitted = sums.select("product_id", "sy", slope.alias("b")).withColumn("a", (F.col("sy") - F.col("b") * F.lit(sx)) / F.lit(max(n, 1.0)))
+    ahead = fitted.where(F.lit(n > 0)).select("product_id", "a", "b", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     return ahead.select(
         "product_id",
-        F.date_add(F.lit(last_week), F.col("h") * 7).alias("week_start"),
+        F.date_add(F.lit(span["last"]), F.col("h") * 7).alias("week_start"),
         F.col("h").cast("int").alias("weeks_ahead"),
         F.greatest(F.lit(0.0), F.col("a") + F.col("b") * (F.lit(n - 1) + F.col("h"))).alias("forecast_units"),
     )

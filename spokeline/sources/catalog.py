@@ -10,70 +10,6 @@ from pyspark.sql import functions as F
 from spokeline.plans.retail import RAW_COLUMNS
 from spokeline.sources.csv import read_csv_text
 
-# Scans smaller than this are left alone even when they arrive in one split.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def _total_bytes(spark: SparkSession, files: list[str]) -> int:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def _row_groups(spark: SparkSession, files: list[str]) -> int:
-    """Row groups of Parquet files, from their footers."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    groups = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
-            jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf)
-        )
-        try:
-            groups += reader.getRowGroups().size()
-        finally:
-            reader.close()
-    return groups
-
-
-def is_thin(df: DataFrame) -> bool:
-    """Whether a Parquet scan holds fewer row groups than the cluster has cores
-    while being large enough (``SPREAD_MIN_BYTES``) for that to matter."""
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) >= parallelism:
-        return False
-    return _total_bytes(spark, files) >= SPREAD_MIN_BYTES and _row_groups(spark, files) < parallelism
-
-
-def spread_thin_scan(df: DataFrame, key=None) -> DataFrame:
-    """Spread a scan whose files hold fewer row groups than the cluster has cores.
-
-    A Parquet row group is read by one task, so a large file written as one
-    row group is scanned, parsed and pre-aggregated by a single task however
-    many splits Spark plans for it.  Such a scan is hash-partitioned by the
-    row's position in its file: unique per row, so no key or group of copies
-    can skew it, and deterministic, so a retried task reproduces its rows.
-    Footers are read only when the table has fewer files than cores; a table
-    of many files, the normal case on a cluster, is returned unchanged.
-    ``key`` replaces the file position for a frame derived from the scan
-    (file metadata columns are only available on the scan itself); it must
-    be unique per row as well.
-    """
-    if not is_thin(df):
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if key is None:
-        key = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    return df.select("*", key.alias("_spread")).repartition(parallelism, "_spread").drop("_spread")
-
-
 TABLE_NAMES = (
     "brands",
     "categories",
@@ -122,8 +58,6 @@ class RetailTables:
         )
 
     def table(self, name: str) -> DataFrame:
-        if self.fmt == "parquet":
-            return spread_thin_scan(self.spark.read.parquet(self.path(name)))
         return self.raw(name)
 
     def __getattr__(self, name: str) -> DataFrame:

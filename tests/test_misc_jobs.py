@@ -109,8 +109,11 @@ def test_forecast_matches_least_squares(spark, scratch):
     so.write.parquet(f"{scratch}/orders")
     so = spark.read.parquet(f"{scratch}/orders")
     oi = spark.createDataFrame(rows_l, "order_id long, item_id long, product_id long, quantity string, list_price string, discount string")
-    products = spark.createDataFrame([(5,)], "product_id long")
-    got = [r.forecast_units for r in models.demand_forecast(oi, so, products).orderBy("weeks_ahead").collect()]
-    y = np.array([2 + i % 5 for i in range(30)][-26:], dtype=float)
-    b, a = np.polyfit(np.arange(26), y, 1)
-    assert np.allclose(got, [max(0.0, a + b * (25 + h)) for h in range(1, 9)])
+    products = spark.createDataFrame([(5,), (6,)], "product_id long")
+    found = models.demand_forecast(oi, so, products).orderBy("weeks_ahead").collect()
+    # the history ends on a Monday, so its last week does not count
+    y = np.array([2 + i % 5 for i in range(29)], dtype=float)
+    b, a = np.polyfit(np.arange(29), y, 1)
+    assert np.allclose([r.forecast_units for r in found if r.product_id == 5], [max(0.0, a + b * (28 + h)) for h in range(1, 9)])
+    assert [r.forecast_units for r in found if r.product_id == 6] == [0.0] * 8
+    assert str(found[0].week_start) == weeks[29].strftime("%Y-%m-%d")

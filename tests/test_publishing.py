@@ -65,7 +65,7 @@ def test_watermark_discards_rows_later_than_the_bound(spark, scratch):
     land([(4, 1, "p", "2016-01-01", None, None), (5, 1, "p", "2016-01-20", None, None)], "c")
     land([(6, 1, "p", "2016-01-02", None, None), (7, 1, "p", "2016-01-19", None, None)], "d")
     out = f"{scratch}/out"
-    result = jobs.daily_orders_watermarked(stream_folder(spark, landing, spark.createDataFrame([], schema).schema), out)
+    result = jobs.daily_orders_watermarked(stream_folder(spark, landing, spark.createDataFrame([], schema).schema, max_files=1), out)
     days = {str(r.order_day): r.order_rows for r in result.collect()}
     # A row is late once it is older than the watermark left by the batch before it:
     # order 4 (file c) still counts, order 6 (file d) is discarded.

@@ -97,3 +97,14 @@ def test_reports_from_csv_equal_reports_from_parquet(spark, sf001, scratch):
         b = reports.build_report(report, {n: csv.table(n) for n in ("order_items", "products", "categories", "stocks")})
         assert a.schema == b.schema
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_revenue_is_exact_for_tiny_lines_and_survives_huge_ones(spark):
+    from spokeline.operators.measures import order_lines, sales_columns, sales_partials
+
+    tiny = [(1, 7, "0.001", "0.001", "0.5")] * 30_000
+    huge = [(2, 8, "1" + "0" * 17, "1" + "0" * 17, "0"), (3, 8, "2", "3.5", "0")]
+    items = spark.createDataFrame(tiny + huge, "order_id long, product_id long, quantity string, list_price string, discount string")
+    found = {r.product_id: r for r in sales_partials(order_lines(items), ["product_id"]).select("product_id", *sales_columns()).collect()}
+    assert found[7].total_sales == 0.02  # 0.015 exactly, a tie that goes to the even cent
+    assert found[8].total_sales >= 7.0
