@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeline.llm.words import release_memory
+
 UNKNOWN = "und"
 _SPACE = 32
 
@@ -127,6 +129,6 @@ def keep_identified(docs: DataFrame, profiles: Profiles, least: float = 0.0) ->
         for batch in batches:
             found = [profiles.predict(t) for t in batch.column("text").to_pylist()]
             yield batch.filter(pa.array([lang != UNKNOWN and score > least for lang, score in found], pa.bool_()))
+        release_memory()
 
     return docs.mapInArrow(work, docs.schema)
-

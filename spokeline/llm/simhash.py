@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.llm.shards import PER_PARTITION, groups, partitions
-from spokeline.llm.words import text_buffer
+from spokeline.llm.words import release_memory, text_buffer
 from spokeline.operators.graph import connected_components
 
 #: Reference fingerprints: any fixed, well-spread values do.
@@ -66,6 +66,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4, seed: int = 42) -> DataFrame
             data, offsets = text_buffer(batch.column("text"))
             values = [_fingerprint(data[a:b].tobytes().translate(lower), shingle, seed) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.array(values, dtype=np.uint64).view(np.int64))], names=["doc_id", "fingerprint"])
+        release_memory()
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(work, "doc_id long, fingerprint long")
 

@@ -8,6 +8,7 @@ over that buffer rather than a loop over documents.
 
 from __future__ import annotations
 
+import ctypes
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,9 @@ def release_memory() -> None:
     """Give freed memory back to the machine; Spark keeps its Python workers, and what they hold, for later tasks."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library; NumPy's arrays lie in its heap
+    if trim:
+        trim(0)
 
 
 @dataclass
