@@ -3,8 +3,10 @@
 The search is latent semantic retrieval.  Texts are cut into overlapping
 passages and weighted by TF-IDF; a randomised singular value decomposition of
 the benchmark's passages gives a few latent directions, in which a passage of
-any document is compared with all items at once by cosine.  What comes near is
-only a candidate.  It counts as a leak if the longest common subsequence of words
+any document is compared with all items at once by cosine.  An item's passages
+start at each of its words, as it can stand anywhere in a document.  In a passage
+that a short item shares with other text the cosine can drown, so any run of a few
+words that an item has too makes a candidate as well.  A candidate counts as a leak if the longest common subsequence of words
 covers enough of the item, and enough of its last part, where the answer stands.
 
 Document frequencies count all documents.  The index holds benchmark data only
@@ -23,10 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm.words import Words, hash_words, release_memory, split_words
+from spokeline.llm.words import Words, hash_windows, hash_words, release_memory, split_words, window_starts
 
 #: Words from one passage's start to the next; a passage is two steps long.
 STEP = 12
+#: Words in a row that a document and an item must share to be compared, however far apart their passages are.
+RUN = 4
 #: Benchmark items searched for at once.
 BLOCK = 5000
 #: A term in more than this share of half-passages is common; a half-passage with fewer than FEW others keeps its common ones.
@@ -107,18 +111,40 @@ class Index:
     directions: np.ndarray
     vectors: np.ndarray
     items: np.ndarray
+    runs: dict[int, tuple[np.ndarray, np.ndarray]]
+    """By length, the sorted hashes of the items' word runs and the item of each."""
     near: float
     share: float
     answer: float
 
+    def _shared_runs(self, words: Words, passages: Passages) -> np.ndarray:
+        """Item and half-passage, as one number, of each word run that a text shares with an item."""
+        hashes, pairs = hash_words(words), [np.zeros(0, np.int64)]
+        begins = np.searchsorted(passages.owner, np.arange(len(words.counts)))
+        for length, (runs, items) in self.runs.items():
+            at = window_starts(words, length)
+            found = hash_windows(hashes, length)[at]
+            low = np.searchsorted(runs, found)
+            hit = np.flatnonzero(runs[np.minimum(low, len(runs) - 1)] == found)
+            times = np.searchsorted(runs, found[hit], side="right") - low[hit]
+            item = items[np.repeat(low[hit], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)]
+            row = words.owner[at[hit]]
+            pairs.append(item * passages.halves + np.repeat(begins[row] + (at[hit] - words.first[row]) // STEP, times))
+        return np.concatenate(pairs)
+
     def leaks(self, column: pa.Array) -> list[tuple[int, int, float]]:
         """(row, item, share of the item found) for each item that a text gives away."""
         words = split_words(column, lower=True)
         passages = _halves(words, self.vocabulary)
-        vectors, candidates = _vectors(passages, self.directions, self.weights), {}
-        for at in range(0, passages.halves, 4096):
-            for p, q in np.argwhere(vectors[at : at + 4096] @ self.vectors.T >= self.near):
-                candidates.setdefault((int(passages.owner[at + p]), int(self.items[q])), []).append(int(passages.start[at + p]))
+        vectors, pairs = _vectors(passages, self.directions, self.weights), [self._shared_runs(words, passages)]
+        together = max(1, (1 << 22) // len(self.vectors))
+        for at in range(0, passages.halves, together):
+            p, q = np.divmod(np.flatnonzero(vectors[at : at + together] @ self.vectors.T >= self.near), len(self.vectors))
+            pairs.append(self.items[q] * passages.halves + at + p)
+        candidates = {}
+        for pair in np.unique(np.concatenate(pairs)).tolist():
+            item, half = divmod(pair, passages.halves)
+            candidates.setdefault((int(passages.owner[half]), item), []).append(int(passages.start[half]))
         out = []
         for (row, item), starts in candidates.items():
             wanted, size = self.words[item], len(self.words[item])
@@ -170,6 +196,36 @@ def _latent_directions(spark: SparkSession, texts: list[str], vocabulary: np.nda
     return (basis @ turn[:, np.argsort(-values)[:rank]]).astype(np.float32)
 
 
+def _item_vectors(words: Words, vocabulary: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The latent vector of each stretch of an item that can fill a document's passage, and the item of each."""
+    sizes, length = words.counts, 2 * STEP
+    # documents have a passage at every step: one of STEP starts in a row is hit, and those in the middle hold most of the item
+    spare = np.maximum(0, STEP - 1 - (sizes - length))
+    begin, count = -(spare // 2 + spare % 2), np.maximum(STEP, sizes - length + 1)
+    owner = np.repeat(np.arange(len(sizes)), count)
+    start = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + begin[owner]
+    cells = np.unique(np.stack([owner, np.maximum(start, 0), np.minimum(start + length, sizes[owner])]), axis=1)
+    owner, a, b = cells[:, cells[2] > cells[1]]
+    sums = np.zeros((len(words.starts) + 1, directions.shape[1]))
+    np.cumsum(directions[np.searchsorted(vocabulary, hash_words(words))], axis=0, out=sums[1:], dtype=np.float64)
+    vectors = sums[words.first[owner] + b] - sums[words.first[owner] + a]
+    # a stretch shorter than a passage never fills one: measure it by what it can reach
+    reach = np.sqrt(length / np.clip(b - a, STEP / 2, length))
+    return (vectors * (reach / np.sqrt(np.maximum((vectors**2).sum(axis=1), 1e-12)))[:, None]).astype(np.float32), owner
+
+
+def _item_runs(words: Words) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The runs of RUN words of all items; an item with fewer words is one run."""
+    out, hashes, owner = {}, hash_words(words), words.owner
+    for length in np.unique(np.minimum(words.counts[words.counts > 0], RUN)).tolist():
+        at = window_starts(words, length)
+        at = at[np.minimum(words.counts, RUN)[owner[at]] == length]
+        runs = hash_windows(hashes, length)[at]
+        order = np.argsort(runs, kind="stable")
+        out[length] = runs[order], owner[at][order]
+    return out
+
+
 def _frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
     """In how many half-passages of all documents each term occurs, and how many there are."""
 
@@ -214,16 +270,9 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, rank: int = 64, near: f
         needed[passages.terms[telling[passages.half] < FEW]] = True
         weights = np.where(common & ~needed, 0.0, np.log((1 + total) / (1 + found)) + 0.1)
         directions = _latent_directions(docs.sparkSession, texts, vocabulary, weights, rank) * weights[:, None].astype(np.float32)
-        passages = _halves(split, vocabulary)
-        # an item's last half alone is a passage only if the item has no other
-        whole = np.ones(passages.halves, dtype=bool)
-        whole[1:] = (passages.owner[1:] != passages.owner[:-1]) | np.append(passages.owner[2:] == passages.owner[1:-1], False)
-        # an item shorter than a passage never fills one: measure it by what it can reach
-        filled = np.bincount(passages.half, minlength=passages.halves + 1)
-        filled = filled[:-1] + np.where(np.append(passages.owner[1:] == passages.owner[:-1], False), filled[1:], 0)
-        vectors = _vectors(passages, directions, weights) * np.sqrt(2 * STEP / np.clip(filled, STEP / 2, 2 * STEP))[:, None].astype(np.float32)
+        vectors, owner = _item_vectors(split, vocabulary, directions)
         lower = [_WORD.findall("".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in t)) for t in texts]
-        yield Index([i for i, _ in rows], lower, vocabulary, weights, directions, vectors[whole], passages.owner[whole], near, share, answer)
+        yield Index([i for i, _ in rows], lower, vocabulary, weights, directions, vectors, owner, _item_runs(split), near, share, answer)
 
 
 def _slices(batches: Iterator[pa.RecordBatch], size: int = 500) -> Iterator[pa.RecordBatch]:

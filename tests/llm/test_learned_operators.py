@@ -130,3 +130,17 @@ def test_verbatim_and_reworded_items_are_found_and_clean_texts_left_alone(spark)
     assert decontamination.drop_leaks(docs, benchmark).count() == docs.count() - len(leaks) - 1
     assert decontamination.find_leaks(docs.limit(0), benchmark).isEmpty()
     assert decontamination.find_leaks(docs, benchmark.limit(0)).isEmpty()
+
+
+def test_short_items_of_common_words_are_found_wherever_they_stand(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choices(SYLLABLES["yy"] + SYLLABLES["xx"], k=rng.randint(1, 3))) for _ in range(3000)]
+
+    def text(n):
+        return " ".join(rng.choices(words, [1 / (i + 1) for i in range(len(words))], k=n))  # some words are common, as in real text
+
+    items = [(n, text(rng.randint(8, 25))) for n in range(500)]
+    docs = [(d, " ".join(p for _, item in items[5 * d : 5 * d + 5] for p in (text(rng.randint(5, 40)), item)) + " " + text(20)) for d in range(100)]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    whole = {(r.doc_id, r.item_id) for r in found.where("share = 1").collect()}
+    assert not {(n // 5, n) for n in range(500)} - whole
