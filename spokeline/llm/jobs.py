@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm import bpe, decontamination, fingerprints, language_id, lm_scoring, main_text, quality, simhash, substring_dedup, url_filter
+from spokeline.llm import bpe, decontamination, fingerprints, language_id, lexical_search, lm_scoring, main_text, personal_data, quality, simhash, spelling, substring_dedup, url_filter
 
 URL_POLICY = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
@@ -82,3 +82,27 @@ def encode_documents(spark: SparkSession, base: str) -> DataFrame:
     coded = bpe.encode_and_decode(_table(spark, base, "documents"), bpe.read_vocabulary())
     digest = {f"{new}_sha256": F.sha2(F.col(old).cast("binary"), 256) for new, old in (("ids", "ids"), ("decoded", "decoded"))}
     return coded.select("doc_id", "n_tokens", *[c.alias(n) for n, c in digest.items()])
+
+
+def search_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by its words."""
+    return lexical_search.rank_documents(_table(spark, base, "documents"), _table(spark, base, "benchmark"), top=10)
+
+
+def group_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Every word of the documents with the more frequent word that it may be a misspelling of."""
+    return spelling.group_variants(spelling.count_words(spelling.find_words(_table(spark, base, "documents"))))
+
+
+def _listed(spans: str | Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def find_document_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Where every document holds personal data: how much of strict form, and all of it with what contexts reveal."""
+    found = personal_data.find_personal_data(_table(spark, base, "documents"))
+    order = F.array(*map(F.lit, personal_data.KINDS))
+    by_kind = F.transform(F.concat("strict", "learned"), lambda s: F.struct(F.array_position(order, s["kind"]).alias("nth"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    counts = [F.size(F.array_remove(F.transform("strict", lambda s: s["kind"] == kind), False)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed("strict").cast("binary"), 256).alias("base_sha256"), _listed(F.array_sort(by_kind)).alias("spans"))

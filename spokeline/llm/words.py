@@ -89,6 +89,12 @@ def split_words(column, lower: bool = False) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
+def fold_words(column, fold: np.ndarray) -> Words:
+    """Words of another kind: ``fold`` maps each of the 256 bytes to what it counts as, those of no word to a space."""
+    data, offsets = text_buffer(column)
+    return split_words(pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(fold[data])]))
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.empty(n, dtype=np.uint64)
     out[:1] = 1
