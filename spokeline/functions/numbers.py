@@ -31,7 +31,8 @@ def _col(c: Column | str) -> Column:
 _NUMBER_IN_WHITESPACE = rf"^{WHITESPACE_CLASS}*({NUMBER_PATTERN}){WHITESPACE_CLASS}*$"
 
 
-def _numeric_text(c: Column | str) -> Column:
+def numeric_text(c: Column | str) -> Column:
+    """The text of a plain number without the white space around it; null for any other text."""
     # Missing tokens and empty text never match the pattern, so they come out null.
     s = F.regexp_extract(_col(c), _NUMBER_IN_WHITESPACE, 1)
     return F.when(s != "", s)
@@ -39,12 +40,12 @@ def _numeric_text(c: Column | str) -> Column:
 
 def parse_double(c: Column | str) -> Column:
     """Parse text to double; null when it is not a plain number."""
-    return _numeric_text(c).try_cast("double")
+    return numeric_text(c).try_cast("double")
 
 
 def parse_decimal(c: Column | str, decimal_type: str = MEASURE_DECIMAL) -> Column:
     """Parse text to an exact decimal; null when it is not a plain number."""
-    return _numeric_text(c).try_cast(decimal_type)
+    return numeric_text(c).try_cast(decimal_type)
 
 
 def clamp(c: Column | str, lo: float, hi: float, type_name: str = "double") -> Column:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.plans import catalog, integrity, orders, sales
+from spokeline.jobs._common import run_dir
+from spokeline.plans import baskets, catalog, facts, integrity, orders, sales, segments
 from spokeline.sources import load_tables
+from spokeline.sources.csv import replace_output
 
 
 def _t(spark: SparkSession, base_path: str):
@@ -147,3 +149,30 @@ def category_discount_bands(spark: SparkSession, base_path: str) -> DataFrame:
     """Lines, units and net sales per category name and discount band."""
     t = _t(spark, base_path)
     return sales.category_discount_bands(t.order_items, t.products, t.categories)
+
+
+def order_line_facts(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sales fact table in the place of the last run's, and return it."""
+    t = _t(spark, base_path)
+    path = f"{run_dir(spark, out_dir, 'order_line_facts', base_path)}/order_line_facts"
+    table = facts.order_line_facts(t.order_items, t.shop_orders, t.order_stores, t.products, t.brands, t.categories)
+    replace_output(table, path, owner="spokeline order line facts", fmt="parquet")
+    return spark.read.parquet(path)
+
+
+def store_sales(spark: SparkSession, base_path: str) -> DataFrame:
+    """Units and net sales per store."""
+    t = _t(spark, base_path)
+    return facts.store_sales(t.order_items, t.order_stores, t.stores)
+
+
+def products_bought_together(spark: SparkSession, base_path: str) -> DataFrame:
+    """Pairs of products in the same order, how often, and how far beyond chance."""
+    t = _t(spark, base_path)
+    return baskets.products_bought_together(t.order_items, t.products)
+
+
+def customer_rfm_scores(spark: SparkSession, base_path: str) -> DataFrame:
+    """Every customer scored from 1 to 5 by recency, frequency and spend."""
+    t = _t(spark, base_path)
+    return segments.customer_rfm_scores(t.shop_orders, t.order_items)

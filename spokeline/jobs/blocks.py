@@ -27,7 +27,7 @@ from spokeline.functions import (
 from spokeline.jobs._common import run_dir
 from spokeline.operators.checks import MissingColumnsError, check_plan, require_columns, validate
 from spokeline.operators.cleaning import CleanCheck, CleanSpec, check_cleaned, clean_frame
-from spokeline.operators.measures import order_lines, stock_partials
+from spokeline.operators.measures import order_lines, stock_partials, total_sales
 from spokeline.plans import duckdb_sql as _q
 from spokeline.plans import quality as quality_plans
 from spokeline.plans import reports
@@ -86,7 +86,7 @@ def select_columns(spark: SparkSession, base_path: str) -> DataFrame:
 def sale_amount(spark: SparkSession, base_path: str) -> DataFrame:
     """Every order line with its net amount: quantity x line price x (1 - discount)."""
     lines = order_lines(_t(spark, base_path).order_items, ("order_id", "item_id", "product_id"))
-    return lines.select("order_id", "item_id", "product_id", F.col("amount").cast("double").alias("sale_amount"))
+    return lines.select("order_id", "item_id", "product_id", F.coalesce(F.col("amount").cast("double"), "far").alias("sale_amount"))
 
 
 def rename_measures(spark: SparkSession, base_path: str) -> DataFrame:
@@ -331,7 +331,7 @@ def clip(spark: SparkSession, base_path: str) -> DataFrame:
 def round_half_even(spark: SparkSession, base_path: str) -> DataFrame:
     """Per-product net sales rounded to cents, ties to even, from the exact sum."""
     parts = reports.sales_per_product(_t(spark, base_path).order_items)
-    return parts.select("product_id", round_decimal(F.coalesce("amount_sum", F.lit(0).cast("decimal(38,6)")), 2).alias("total_sales"))
+    return parts.select("product_id", total_sales())
 
 
 # Reference SQL (DuckDB) for the blocks whose result it states exactly.

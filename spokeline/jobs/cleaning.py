@@ -65,3 +65,8 @@ def clean_all_tables(spark: SparkSession, base_path: str, out_dir: str | None =
     """Run all nine cleaners; per table, whether it was published and which check failed first."""
     out = run_dir(spark, out_dir, "clean_all_tables", base_path)
     return cleaning.clean_all(load_tables(spark, base_path).all(), out)
+
+
+def cleaning_audit(spark: SparkSession, base_path: str) -> DataFrame:
+    """Values that cleaning would lose or change, per table and column; nothing is published."""
+    return cleaning.cleaning_audit(load_tables(spark, base_path).all())

@@ -71,22 +71,35 @@ def quality_gate(spark: SparkSession, base_path: str) -> DataFrame:
 def publish_all_reports(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Validate, gate, and write every report whose upstream tables pass."""
     out = run_dir(spark, out_dir, "publish_all_reports", base_path)
-    return publish.publish_reports(load_tables(spark, base_path).all(), out)
+    return publish.publish_reports(load_tables(spark, base_path).all(), out).drop("row_count")
 
 
 def publish_category_reports(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Validate, gate, and write the category reports whose upstream tables pass."""
     out = run_dir(spark, out_dir, "publish_category_reports", base_path)
-    return publish.publish_reports(load_tables(spark, base_path).all(), out, ("category_sales", "category_stocks"))
+    return publish.publish_reports(load_tables(spark, base_path).all(), out, ("category_sales", "category_stocks")).drop("row_count")
 
 
 def publish_product_reports(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Validate, gate, and write the product reports whose upstream tables pass."""
     out = run_dir(spark, out_dir, "publish_product_reports", base_path)
-    return publish.publish_reports(load_tables(spark, base_path).all(), out, ("product_sales", "product_stocks"))
+    return publish.publish_reports(load_tables(spark, base_path).all(), out, ("product_sales", "product_stocks")).drop("row_count")
 
 
 def clean_then_publish_reports(spark: SparkSession, base_path: str, out_dir: str | None = None) -> DataFrame:
     """Clean all tables, gate on the cleaners' checks, and publish reports from cleaned tables."""
     out = run_dir(spark, out_dir, "clean_then_publish_reports", base_path)
     return publish.clean_then_publish(load_tables(spark, base_path).all(), out)
+
+
+def publish_reports_from_csv(
+    spark: SparkSession, base_path: str, out_dir: str | None = None, single_file: bool = False, stop_at_failure: bool = False
+) -> DataFrame:
+    """Hand the nine tables over as headed CSV feeds, then validate, gate and publish from the feeds alone.
+
+    For feeds that are there already, give their folder to ``publish_all_reports``.
+    """
+    out = run_dir(spark, out_dir, "publish_reports_from_csv", base_path)
+    publish.write_feeds(load_tables(spark, base_path).all(), f"{out}/feeds")
+    feeds = load_tables(spark, f"{out}/feeds", fmt="csv").all()
+    return publish.publish_reports(feeds, out, single_file=single_file, stop_at_failure=stop_at_failure).select("name", "kind", "status", "row_count")

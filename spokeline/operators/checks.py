@@ -150,3 +150,17 @@ def failed_tables(results: DataFrame) -> DataFrame:
     return results.groupBy("table_name").agg(
         F.bool_or(F.coalesce(~F.col("passed"), F.lit(True))).alias("failed")
     )
+
+
+class FailedCheckError(ValueError):
+    """A table failed a check, and the caller wants none of the later steps then."""
+
+
+def require_passed(results: DataFrame, tables: tuple[str, ...]) -> None:
+    """Raise :class:`FailedCheckError` naming the first failed check, tables in the given order."""
+    nth = F.array_position(F.array(*map(F.lit, tables)), F.col("table_name"))
+    failed = results.where(~F.coalesce("passed", F.lit(False))).orderBy(nth, "check_order").first()
+    if failed:
+        column = f" of {failed.column_name}" if failed.column_name else ""
+        found = "cannot run" if failed.violations is None else f"found {failed.violations} violations"
+        raise FailedCheckError(f"{failed.table_name}: check {failed.check_name}{column} {found}")

@@ -54,8 +54,8 @@ class CleanSpec:
     types: dict[str, str] = field(default_factory=dict)
 
 
-def clean_frame(df: DataFrame, spec: CleanSpec) -> DataFrame:
-    """Apply the spec's transforms; column order and row count are unchanged."""
+def clean_columns(df: DataFrame, spec: CleanSpec) -> list[Column]:
+    """The cleaned value of each column, under its own name and in its own place."""
     missing = [c for c in list(spec.transforms) + [c for k in spec.checks for c in k.columns] if c not in df.columns]
     if missing:
         raise ValueError(f"{spec.table} lacks columns needed for cleaning: {', '.join(sorted(set(missing)))}")
@@ -69,7 +69,12 @@ def clean_frame(df: DataFrame, spec: CleanSpec) -> DataFrame:
         if f.name in spec.types:
             c = c.cast(spec.types[f.name])
         cols.append(c.alias(f.name))
-    return df.select(*cols)
+    return cols
+
+
+def clean_frame(df: DataFrame, spec: CleanSpec) -> DataFrame:
+    """Apply the spec's transforms; column order and row count are unchanged."""
+    return df.select(*clean_columns(df, spec))
 
 
 def _violation(df: DataFrame, check: CleanCheck) -> Column:

@@ -3,14 +3,19 @@ conflicting stock counts, coverage gaps, price drift and look-alike names."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions import lower_text, parse_date, parse_decimal, round_ratio, strip_text
-from spokeline.operators.measures import stock_partials, stock_rows
+from spokeline.functions import lower_text, parse_date, parse_decimal, round_decimal, round_ratio, strip_text
+from spokeline.operators.measures import line_amount, stock_partials, stock_rows
 from spokeline.plans import duckdb_sql as _q
 
 
+def stock_value(units: str) -> Column:
+    """Units at the catalog ``price``, as an exact decimal."""
+    return line_amount(F.col(units), F.col("price"), F.lit(0).cast("decimal(10,8)"))
+
+
 def store_stock_value(stocks: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Value of stock on hand per store at catalog prices, with units and distinct products."""
     prices = products.select("product_id", parse_decimal("list_price").alias("price"))
@@ -20,14 +25,14 @@ def store_stock_value(stocks: DataFrame, products: DataFrame, stores: DataFrame)
     totals = per_pair.groupBy("store_id", "store_name").agg(
         F.coalesce(F.sum("qty_sum"), F.lit(0)).cast("long").alias("units"),
         F.count_distinct("product_id").alias("products"),
-        F.sum(F.col("qty_sum") * F.col("price")).alias("value"),
+        F.sum(stock_value("qty_sum")).alias("value"),
     )
     return totals.select(
         "store_id",
         "store_name",
         "units",
         "products",
-        F.bround(F.coalesce("value", F.lit(0).cast("decimal(38,6)")), 2).cast("double").alias("stock_value"),
+        F.coalesce(round_decimal("value", 2), F.lit(0.0)).alias("stock_value"),
     )
 
 
@@ -265,14 +270,14 @@ def brand_stock_value(stocks: DataFrame, products: DataFrame, brands: DataFrame)
     totals = joined.groupBy("brand_id", "brand_name").agg(
         F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
         F.count_distinct("product_id").alias("products"),
-        F.sum(F.col("units") * F.col("price")).alias("value"),
+        F.sum(stock_value("units")).alias("value"),
     )
     return totals.select(
         "brand_id",
         "brand_name",
         "units",
         "products",
-        F.bround(F.coalesce("value", F.lit(0).cast("decimal(38,6)")), 2).cast("double").alias("stock_value"),
+        F.coalesce(round_decimal("value", 2), F.lit(0.0)).alias("stock_value"),
     )
 
 

@@ -7,10 +7,13 @@ when every check passes.  A failing table leaves earlier output untouched.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.operators.cleaning import clean
+from spokeline.functions import null_if_missing, parse_date, parse_double
+from spokeline.operators.cleaning import clean, clean_columns
 from spokeline.plans.retail import CLEAN_SPECS, TABLES
 from spokeline.sources.csv import replace_output
 
@@ -42,6 +45,33 @@ def clean_summary(results: DataFrame) -> DataFrame:
     )
 
 
+def audit_table(df: DataFrame, table: str) -> DataFrame:
+    """Per column, how many values cleaning loses and how many it changes.
+
+    A value is lost when it was there and its cleaned form is null, and changed when
+    both are there and differ.  A number or date differs only by value, not by
+    spelling.  One scan counts all columns of the table.
+    """
+    both = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("raw"), F.struct(*clean_columns(df, CLEAN_SPECS[table])).alias("new"))
+    types = dict(both.select("new.*").dtypes)
+    counts = [F.count(F.lit(1)).alias("row_count")]
+    for i, (name, kind) in enumerate(df.dtypes):
+        raw, new = F.col(f"raw.`{name}`"), F.col(f"new.`{name}`")
+        read = {"double": parse_double, "date": parse_date}.get(types[name]) if kind == "string" else None
+        stored = null_if_missing(raw) if kind == "string" else raw
+        counts += [F.count_if(stored.isNotNull() & new.isNull()).alias(f"lost{i}"), F.count_if((read(raw) if read else raw) != new).alias(f"changed{i}")]
+    rows = [
+        F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), F.col("row_count"), F.col(f"lost{i}").alias("lost_values"), F.col(f"changed{i}").alias("changed_values"))
+        for i, name in enumerate(df.columns)
+    ]
+    return both.agg(*counts).select(F.inline(F.array(*rows)))
+
+
+def cleaning_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """What cleaning does to every column of the nine tables, whether or not their checks pass."""
+    return reduce(DataFrame.unionByName, [audit_table(tables[name], name) for name in TABLES])
+
+
 def clean_all(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Run the nine cleaners; publish each passing table; one summary row per table."""
     cleaned, parts = {}, []

@@ -76,10 +76,10 @@ def category_sales(order_items: DataFrame, products: DataFrame, categories: Data
 
 
 def product_sales(order_items: DataFrame, products: DataFrame) -> DataFrame:
-    """Units, net sales and mean discount per product; products without lines are absent."""
+    """Units, net sales and mean discount per product; products without lines or without a name are absent."""
     require_columns({"products": products, "order_items": order_items}, REPORT_INPUTS["product_sales"])
     joined = sales_per_product(order_items).join(
-        products.select("product_id", "product_name"), "product_id"
+        products.select("product_id", "product_name").where(F.col("product_name").isNotNull()), "product_id"
     )
     totals = rollup_sales(joined, ["product_id", "product_name"])
     return totals.select("product_id", "product_name", *sales_columns()).orderBy(
@@ -154,6 +154,7 @@ PRODUCT_SALES_SQL = f"""
 WITH l AS ({_q.lines_cte()})
 SELECT p.product_id, p.product_name, {_q.sales_select()}
 FROM l JOIN products p ON l.product_id = p.product_id
+WHERE p.product_name IS NOT NULL
 GROUP BY p.product_id, p.product_name
 """
 

@@ -37,6 +37,9 @@ TABLES = (
     "stores",
 )
 
+#: Tables whose CSV feed has another name than the table.
+FEED_NAMES = {"shop_orders": "orders"}
+
 REPORTS = ("category_sales", "category_stocks", "product_sales", "product_stocks")
 
 # Typed views of the raw tables, as the CSV readers and cleaners produce them.

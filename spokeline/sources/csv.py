@@ -8,6 +8,8 @@ stay apart.  Reading binds columns by header name, not by position.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,21 +109,34 @@ def read_csv_typed(
     return raw.select(*cols)
 
 
-def replace_output(df: DataFrame, path: str, owner: str, fmt: str = "csv") -> None:
-    """Write ``df`` at ``path`` (headed CSV or Parquet), replacing an earlier output of the same job.
+def replace_output(df: DataFrame, path: str, owner: str, fmt: str = "csv", single_file: bool = False) -> None:
+    """Write ``df`` at ``path`` (headed CSV or Parquet) in the place of an earlier output of the same job.
+
+    The new output is complete before it takes the path, so a write that
+    fails leaves the earlier one readable.  That one is then kept in the folder
+    ``_earlier`` beside it; this function deletes nothing.  An output without this
+    library's marker for ``owner`` is never replaced, so a wrong destination
+    cannot move unrelated data.
 
-    A folder that exists without this library's marker for ``owner`` is never
-    replaced, so a wrong destination cannot wipe unrelated data.
+    ``single_file`` makes ``path`` one CSV file instead of a folder of part files;
+    all rows then pass through one task, so keep it for short reports.
     """
-    spark = df.sparkSession
-    marker = path.rstrip("/") + "_OWNER"
-    if workspace.path_exists(spark, path):
-        if (workspace.read_marker(spark, marker) or "").strip() != owner:
-            raise RuntimeError(f"refusing to replace {path}: it was not written by {owner}")
-    workspace.write_marker(spark, marker, owner)
+    spark, path = df.sparkSession, path.rstrip("/")
+    folder, name = path.rsplit("/", 1)
+    marker, version = f"{path}_OWNER", uuid.uuid4().hex[:12]
+    exists = workspace.path_exists(spark, path)
+    if exists and (workspace.read_marker(spark, marker) or "").strip() != owner:
+        raise RuntimeError(f"refusing to replace {path}: it was not written by {owner}")
+    staged = f"{folder}/_staged/{name}-{version}"
     if fmt == "csv":
-        write_csv(df, path, mode="overwrite")
+        write_csv(df.coalesce(1) if single_file else df, staged)
     elif fmt == "parquet":
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(staged)
     else:
         raise ValueError(f"unknown output format {fmt!r}")
+    if single_file:
+        staged = f"{staged}/{next(n for n in workspace.list_names(spark, staged) if n.startswith('part-'))}"
+    workspace.write_marker(spark, marker, owner)
+    if exists:
+        workspace.move(spark, path, f"{folder}/_earlier/{name}-{version}")
+    workspace.move(spark, staged, path)

@@ -43,6 +43,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder within one file system; the target must not exist yet."""
+    fs, hsource = _fs(spark, source)
+    _, htarget = _fs(spark, target)
+    fs.mkdirs(htarget.getParent())
+    if not fs.rename(hsource, htarget):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (creating parents), replacing it if present."""
     fs, hpath = _fs(spark, path)

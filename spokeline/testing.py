@@ -8,7 +8,7 @@ from collections import Counter
 from spokeline.plans.retail import TABLES
 
 
-def duckdb_rows(sql: str, base_path: str, tables=TABLES) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, base_path: str, tables=(*TABLES, "order_stores")) -> tuple[list[str], list[tuple]]:
     import duckdb
 
     con = duckdb.connect()

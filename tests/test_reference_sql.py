@@ -3,7 +3,7 @@
 import pytest
 
 from spokeline.jobs import analytics, ingest, quality, reports as report_jobs, streams
-from spokeline.plans import catalog, integrity, orders, quality as quality_plans, reports, sales
+from spokeline.plans import baskets, catalog, facts, integrity, orders, quality as quality_plans, reports, sales, segments
 from spokeline.plans import ingest as ingest_plans
 from spokeline.streaming import reference_sql
 from spokeline.testing import duckdb_rows, same_rows
@@ -42,6 +42,10 @@ CASES = {
     "order_status_by_month": (analytics.order_status_by_month, orders.ORDER_STATUS_BY_MONTH_SQL),
     "brand_stock_value": (analytics.brand_stock_value, catalog.BRAND_STOCK_VALUE_SQL),
     "category_discount_bands": (analytics.category_discount_bands, sales.CATEGORY_DISCOUNT_BANDS_SQL),
+    "order_line_facts": (analytics.order_line_facts, facts.ORDER_LINE_FACTS_SQL),
+    "store_sales": (analytics.store_sales, facts.STORE_SALES_SQL),
+    "products_bought_together": (analytics.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "customer_rfm_scores": (analytics.customer_rfm_scores, segments.CUSTOMER_RFM_SCORES_SQL),
     "csv_ingest_products": (ingest.csv_ingest_products, ingest_plans.CSV_INGEST_PRODUCTS_SQL),
     "csv_ingest_stores": (ingest.csv_ingest_stores, ingest_plans.CSV_INGEST_STORES_SQL),
     "csv_ingest_shop_orders": (ingest.csv_ingest_shop_orders, ingest_plans.CSV_INGEST_SHOP_ORDERS_SQL),
@@ -56,6 +60,7 @@ CASES = {
 }
 
 ODD_CASES = ["category_sales", "product_stocks", "data_quality_scorecard", "quality_gate", "table_profile",
+             "order_line_facts", "store_sales", "products_bought_together", "customer_rfm_scores",
              "quarantine_shop_orders", "dedup_order_items", "csv_ingest_products", "order_line_gaps"]
 
 

@@ -99,12 +99,28 @@ def test_reports_from_csv_equal_reports_from_parquet(spark, sf001, scratch):
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
-def test_revenue_is_exact_for_tiny_lines_and_survives_huge_ones(spark):
+def _sales(spark, lines):
     from spokeline.operators.measures import order_lines, sales_columns, sales_partials
 
-    tiny = [(1, 7, "0.001", "0.001", "0.5")] * 30_000
-    huge = [(2, 8, "1" + "0" * 17, "1" + "0" * 17, "0"), (3, 8, "2", "3.5", "0")]
-    items = spark.createDataFrame(tiny + huge, "order_id long, product_id long, quantity string, list_price string, discount string")
-    found = {r.product_id: r for r in sales_partials(order_lines(items), ["product_id"]).select("product_id", *sales_columns()).collect()}
+    items = spark.createDataFrame(lines, "order_id long, product_id long, quantity string, list_price string, discount string")
+    return {r.product_id: r for r in sales_partials(order_lines(items), ["product_id"]).select("product_id", *sales_columns()).collect()}
+
+
+def test_revenue_is_rounded_once_from_the_exact_sum(spark):
+    tie = [(1, 7, "0.001", "0.001", "0.5")] * 30_000
+    below = [(2, 8, "1", "0.0149", "0"), (2, 8, "0.0999", "0.001", "0.001"), (2, 8, "0.0001", "0.0019", "0")]
+    found = _sales(spark, tie + below)
     assert found[7].total_sales == 0.02  # 0.015 exactly, a tie that goes to the even cent
-    assert found[8].total_sales >= 7.0
+    assert found[8].total_sales == 0.01  # 0.01499998, which six decimals would turn into a tie
+
+
+def test_revenue_counts_huge_lines(spark):
+    lines = [(1, 7, "1", "9e20", "0")] * 12 + [(2, 8, "1", "1e21", "0"), (2, 8, "2", "3.5", "0"), (3, 9, "1e300", "1", "0.5"), (4, 10, "1" + "0" * 17, "1" + "0" * 17, "0")]
+    found = _sales(spark, lines)
+    assert {k: r.total_sales for k, r in found.items()} == pytest.approx({7: 1.08e22, 8: 1e21, 9: 5e299, 10: 1e34})
+    assert found[8].total_quantity == 3
+
+
+def test_product_sales_leave_out_products_without_a_name(spark, tables):
+    nameless = tables["products"].unionByName(spark.createDataFrame([(99, None, 3, "1")], tables["products"].schema))
+    assert _rows(reports.build_report("product_sales", dict(tables, products=nameless))) == _rows(reports.build_report("product_sales", tables))
