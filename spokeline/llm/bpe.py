@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 
 from spokeline.llm.words import release_memory
 
-#: Distinct words after which a worker forgets what it has encoded; bounds its memory, not the result.
-MAX_WORDS = 150_000
+#: Distinct words after which a worker forgets those that it has not met again; bounds its memory, not the result.
+MAX_WORDS = 100_000
 _SPACES = regex.compile(r"\p{White_Space}+")
 SCHEMA = "doc_id long, n_tokens long, ids string, decoded string"
 
@@ -59,7 +59,13 @@ class Vocabulary:
         self.tokens.update({i: t for t, i in self.special.items()})
         self.split = regex.compile(next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split").replace(r"[^\s", r"[^\p{White_Space}"))
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.longest = max(map(len, self.ids))
+        # how long a token can be that ends with given three symbols; shorter tokens are tried anyway
+        self._reach: dict[bool, dict[str, int]] = {False: {}, True: {}}
+        for token in self.ids:
+            last = bool(self.end) and token.endswith(self.end)
+            text = token.removesuffix(self.end) if last else token
+            if len(text) > 2:
+                self._reach[last][text[-3:]] = max(len(text), self._reach[last].get(text[-3:], 0))
 
         self._parts = {a + b: (a, b) for a, b in reversed(pairs)}
         self._edges: tuple[dict[str, list], dict[str, list]] = ({}, {})
@@ -113,10 +119,10 @@ class Vocabulary:
                 shared += 1
             del last[shared + 1 :]
             for n in range(len(last), len(word) + (not ends)):
-                last.append(self._last_token(word[:n], last, ""))
+                last.append(self._last_token(word, n, last, ""))
             at, out = len(word), []
             if ends:
-                out.append(self._last_token(word, last, self.end))
+                out.append(self._last_token(word, at, last, self.end))
                 at -= len(out[0]) - len(self.end)
             while at:
                 out.append(last[at])
@@ -124,27 +130,32 @@ class Vocabulary:
             yield out[::-1]
             before = word[: len(last) - 1]
 
-    def _last_token(self, text: str, last: list[str], suffix: str) -> str:
-        """The one token that can end ``text``."""
+    def _last_token(self, word: str, n: int, last: list[str], suffix: str) -> str:
+        """The one token that can end the word's first ``n`` symbols, or the word if ``suffix`` marks its end."""
         ids, known = self.ids, self._fits
-        text += suffix
-        for k in range(max(0, len(text) - self.longest), len(text) - len(suffix)):
-            token = text[k:]
+        for k in range(max(0, n - self._reach[suffix != ""].get(word[max(0, n - 3) : n], 2)), n):
+            token = word[k:n] + suffix
             if token in ids:
                 fits = k == 0 or known.get((last[k], token))
                 if fits or fits is None and self.fits(last[k], token):
                     return token
-        raise ValueError(f"no encoding for {text!r}")
+        raise ValueError(f"no encoding for {word[:n] + suffix!r}")
 
 
 class Encoder:
-    """Texts to token ids and back, remembering each word's result."""
+    """Texts to token ids and back, remembering the results of words.
+
+    There are two generations of them.  A word that is met again moves to the
+    newer one; when that is full, it becomes the older one and what was left in
+    that is forgotten.  So frequent words are encoded only once.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.symbols = _byte_symbols()
         self.encoded: dict[str, str] = {}
         self.decoded: dict[str, str] = {}
+        self.older: tuple[dict[str, str], dict[str, str]] = ({}, {})
         self.names = {str(i): t for i, t in vocabulary.tokens.items()}
 
     def chunks(self, text: str) -> list[str]:
@@ -158,6 +169,10 @@ class Encoder:
     def learn(self, chunks: set[str]) -> None:
         """Encode the chunks that are new, each distinct word once."""
         ids, symbols = self.vocabulary.ids, self.symbols
+        encoded, decoded = self.older
+        chunks = chunks - self.encoded.keys()
+        for chunk in chunks & encoded.keys():
+            self.encoded[chunk], self.decoded[chunk] = encoded.pop(chunk), decoded.pop(chunk)
         new = {c: [w if w.isascii() and w.isprintable() else "".join([symbols[b] for b in w.encode()]) for w in ((c,) if c.isascii() and c.isalpha() else self.vocabulary.split.findall(c))] for c in chunks - self.encoded.keys()}
         words = sorted({w for ws in new.values() for w in ws})
         tokens = {w: " ".join([str(ids[t]) for t in ts]) for w, ts in zip(words, self.vocabulary.encode_words(words), strict=True)}
@@ -172,8 +187,8 @@ class Encoder:
     def encode_batch(self, texts: list[str | None]) -> tuple[list[str], list[str]]:
         """For each text its token ids, in decimal and joined by one space, and the text they decode to."""
         if len(self.encoded) > MAX_WORDS:
-            self.encoded.clear()
-            self.decoded.clear()
+            self.older = self.encoded, self.decoded
+            self.encoded, self.decoded = {}, {}
         special, specials = self.vocabulary.special, self.vocabulary.specials
         texts = [[p if p in special else self.chunks(p) for p in (specials.split(t) if specials and "<|" in t else [t])] for t in (t or "" for t in texts)]
         self.learn({c for pieces in texts for p in pieces if isinstance(p, list) for c in p})
