@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokeline.llm.html_blocks import Block, blocks
 from spokeline.llm.page_layouts import compose
@@ -102,7 +103,10 @@ def train_field(pages: list[tuple[str, list[bool]]], rounds: int = 12, rate: flo
 
 def learn_field(pages: DataFrame, vocabulary_pages: int = 200, training_pages: int = 400) -> PageField:
     """Fit a field to ``training_pages`` pages composed from words of ``vocabulary_pages`` pages, picked by hash."""
-    picked = pages.where("html is not null").selectExpr("cast(html as string) html", "xxhash64(page_id) pick").orderBy("pick").limit(vocabulary_pages)
+    usable = pages.where("html is not null").selectExpr("cast(html as string) html", "xxhash64(page_id) pick")
+    # the hashes alone tell which pages are needed, so no others are sent here
+    last = max((r["pick"] for r in usable.select("pick").distinct().orderBy("pick").limit(vocabulary_pages).collect()), default=0)
+    picked = usable.where(F.col("pick") <= last).limit(vocabulary_pages)
     words = sorted({w for r in picked.collect() for b in blocks(r["html"]) for w in b.text.split()})
     return train_field(compose(words or ["text"], training_pages))
 

@@ -28,12 +28,13 @@ from pyspark.sql import functions as F
 
 from spokeline.llm.shards import PER_PARTITION, groups, partitions
 from spokeline.llm.words import release_memory, text_buffer
-from spokeline.operators.graph import connected_components
 
 #: Reference fingerprints: any fixed, well-spread values do.
 PIVOTS = np.array([xxhash.xxh64_intdigest(str(i), 7) for i in range(16)], dtype=np.uint64)
 #: Fingerprints with one key that are compared in one go; larger sets are split into slices.
 SLICE = 4096
+#: Over how many join keys a linked set is dealt when its smallest member is sent to all others.
+PARTS = 32
 
 
 def _fingerprint(text: bytes, shingle: int, seed: int) -> int:
@@ -54,7 +55,9 @@ def _fingerprint(text: bytes, shingle: int, seed: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4, seed: int = 42) -> DataFrame:
-    """(doc_id, fingerprint) of every row; the fingerprint's 64 bits are held in a signed long.
+    """(doc_id, version, fingerprint) of every row; the fingerprint's 64 bits are held in a signed long.
+
+    ``version`` is a hash of the text, which tells rows with one id apart.
 
     A-Z count as a-z.  A text with fewer words than a shingle is one shingle;
     null text and text without words have fingerprint zero.
@@ -65,10 +68,14 @@ def fingerprints(docs: DataFrame, shingle: int = 4, seed: int = 42) -> DataFrame
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
             values = [_fingerprint(data[a:b].tobytes().translate(lower), shingle, seed) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.array(values, dtype=np.uint64).view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(np.array(values, dtype=np.uint64).view(np.int64))], names=["doc_id", "version", "fingerprint"])
         release_memory()
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(work, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _version().alias("version")).mapInArrow(work, "doc_id long, version long, fingerprint long")
+
+
+def _version() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
 
 
 def _blocks(count: int, distance: int) -> int:
@@ -126,10 +133,30 @@ def _stars(distance: int):
     return work
 
 
+def _components(stars: DataFrame) -> DataFrame:
+    """(node, component) of each node of ``stars`` (``node``, ``grp``), component being the smallest node that links reach.
+
+    Each round sends the smallest label of a star to all its nodes, then takes
+    the label of the node that a label points to.
+    """
+    labels = stars.select("node").distinct().withColumn("label", F.col("node"))
+    part = F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int")
+    while True:
+        smallest = stars.join(labels, "node").groupBy("grp").agg(F.min("label").alias("label"))
+        sent = smallest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        nearer = stars.withColumn("part", part).join(sent, ["grp", "part"]).groupBy("node").agg(F.min("label").alias("label"))
+        onward = nearer.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        jumped = nearer.join(onward, "label").select("node", F.least("label", "next").alias("label"))
+        moved = jumped.join(labels.withColumnRenamed("label", "old"), "node").checkpoint(eager=True)
+        labels = moved.select("node", "label")
+        if moved.where(F.col("label") != F.col("old")).isEmpty():
+            return labels.withColumnRenamed("label", "component")
+
+
 def near_groups(prints: DataFrame, distance: int = 4) -> DataFrame:
-    """(fingerprint, component_id) of each distinct fingerprint.
+    """(fingerprint, component, component_id) of each distinct fingerprint.
 
-    ``prints`` has (doc_id, fingerprint).  ``component_id`` is the smallest
+    ``prints`` has (doc_id, fingerprint).  ``component`` names the group.  ``component_id`` is the smallest
     doc_id that links of at most ``distance`` differing bits reach; null if no
     member of the group has an id.
     """
@@ -146,10 +173,10 @@ def near_groups(prints: DataFrame, distance: int = 4) -> DataFrame:
     )
     cell = F.pmod("run", F.lit(partitions(prints) * PER_PARTITION)).cast("int")
     stars = runs.select(cell.alias("cell"), "run", "fingerprint").groupBy("cell").applyInArrow(_stars(distance), "node long, grp long").distinct().checkpoint(eager=True)
-    linked = connected_components(stars, stars.select("node")).withColumnRenamed("node", "fingerprint")
+    linked = _components(stars).withColumnRenamed("node", "fingerprint")
     named = distinct.join(linked, "fingerprint", "left").select("fingerprint", "doc_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(smallest, "component").select("fingerprint", "component_id")
+    return named.join(smallest, "component").select("fingerprint", "component", "component_id")
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 4, seed: int = 42, distance: int = 4) -> DataFrame:
@@ -164,8 +191,12 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, seed: int = 42, dis
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, seed: int = 42, distance: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that with the smallest id.
 
-    Rows without an id cannot be told apart and all stay.
+    Different texts under one id count as documents of their own, and a group
+    keeps only one of them.  Rows without an id cannot be told apart and all stay.
     """
-    first = group_near_duplicates(docs, shingle, seed, distance).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    prints = fingerprints(docs, shingle, seed).checkpoint(eager=True)
+    members = prints.where("doc_id is not null").join(near_groups(prints, distance), "fingerprint")
+    first = members.groupBy("component").agg(F.min(F.struct("doc_id", "version")).alias("first")).select("first.*")
+    marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), _version().alias("version"))
+    kept = marked.join(first, ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id", "version"])
+    return kept.select("row.*").unionByName(docs.where("doc_id is null"))
