@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Over how many join keys the members of one group are dealt.
+PARTS = 32
+
 
 def connected_components(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
     """Connected components of nodes linked through shared groups.
@@ -20,13 +23,16 @@ def connected_components(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
     Returns (node, component) where component is the smallest node id of
     the component.  Links are never expanded to pairs: each round sends the
     smallest label of every group to its members (a min per group), then
-    shortcuts labels through the node they point to.
+    shortcuts labels through the node they point to.  A group's members are
+    dealt over ``PARTS`` join keys, so a very large group is no task of its own.
     """
+    part = F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int")
     m = memberships.select("node", "grp").where(F.col("grp").isNotNull()).distinct().checkpoint(eager=True)
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
     while True:
         group_min = m.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        node_min = m.join(group_min, "grp").groupBy("node").agg(F.min("glabel").alias("nlabel"))
+        sent = group_min.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        node_min = m.withColumn("part", part).join(sent, ["grp", "part"]).groupBy("node").agg(F.min("glabel").alias("nlabel"))
         stepped = labels.join(node_min, "node", "left").select(
             "node", F.col("label").alias("old"), F.least("label", F.coalesce("nlabel", "label")).alias("label")
         )
