@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.jobs._common import run_dir
-from spokeline.plans import baskets, catalog, facts, integrity, orders, sales, segments
+from spokeline.plans import baskets, catalog, facts, integrity, orders, sales, segments, shares
 from spokeline.sources import load_tables
 from spokeline.sources.csv import replace_output
 
@@ -176,3 +176,20 @@ def customer_rfm_scores(spark: SparkSession, base_path: str) -> DataFrame:
     """Every customer scored from 1 to 5 by recency, frequency and spend."""
     t = _t(spark, base_path)
     return segments.customer_rfm_scores(t.shop_orders, t.order_items)
+
+
+def order_backlog_by_day(spark: SparkSession, base_path: str) -> DataFrame:
+    """Orders waiting to be shipped on every day, and how many of them were overdue."""
+    return orders.order_backlog_by_day(_t(spark, base_path).shop_orders)
+
+
+def product_abc_classes(spark: SparkSession, base_path: str) -> DataFrame:
+    """Every product in class A, B or C by its share of net sales."""
+    t = _t(spark, base_path)
+    return shares.product_abc_classes(t.products, t.order_items)
+
+
+def sales_report_reconciliation(spark: SparkSession, base_path: str) -> DataFrame:
+    """Which order lines the sales reports count, and which they leave out and why."""
+    t = _t(spark, base_path)
+    return shares.sales_report_reconciliation(t.order_items, t.products, t.categories)

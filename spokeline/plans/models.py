@@ -158,19 +158,19 @@ def demand_forecast(order_items: DataFrame, shop_orders: DataFrame, products: Da
 
     Per product, a least-squares line through all complete weeks of order
     history (weeks without sales count as zero) is extended forward and
-    floored at zero.  A last week that the history covers only in part is left
-    out.  The fit needs only sums over the weeks, so each product is a small
+    floored at zero.  A first or last week that the history covers only in part is
+    left out.  The fit needs only sums over the weeks, so each product is a small
     aggregate, however much it sells.  Without one complete week there is no
     forecast.
     """
     day = parse_date("order_date")
     span = shop_orders.agg(
-        F.date_trunc("week", F.min(day)).cast("date").alias("first"),
+        F.date_trunc("week", F.date_add(F.min(day), 6)).cast("date").alias("first"),
         F.date_sub(F.date_trunc("week", F.date_add(F.max(day), 1)).cast("date"), 7).alias("last"),
     ).first()
-    n = float((span["last"] - span["first"]).days // 7 + 1) if span["first"] else 0.0
+    n = float(max((span["last"] - span["first"]).days // 7 + 1, 0)) if span["first"] else 0.0
     catalog = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    weekly = weekly_units(order_items, shop_orders).where(F.col("week") <= F.lit(span["last"]))
+    weekly = weekly_units(order_items, shop_orders).where(F.col("week").between(F.lit(span["first"]), F.lit(span["last"])))
     x = (F.datediff(F.col("week"), F.lit(span["first"])) / 7).cast("double")
     sums = weekly.groupBy("product_id").agg(F.sum("units").alias("sy"), F.sum(x * F.col("units")).alias("sxy"))
     sums = catalog.join(sums, "product_id", "left").fillna(0.0, ["sy", "sxy"])

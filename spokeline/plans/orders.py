@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeline.functions import null_if_missing, parse_date, round_ratio, strip_text, upper_text
@@ -144,3 +144,47 @@ SELECT strftime({_q.date('order_date')}, '%Y-%m') AS month, upper({_q.strip(_q.p
 FROM shop_orders WHERE {_q.date('order_date')} IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def order_backlog_by_day(shop_orders: DataFrame) -> DataFrame:
+    """Orders waiting to be shipped on every calendar day, and how many of them were overdue.
+
+    An order waits from its order day until the day before it ships; without a
+    shipping day it waits to the end, unless it was rejected or completed.  Where its rows
+    disagree, the earliest day counts.  Orders are reduced to changes per day
+    first, so the running totals go over calendar days only.
+    """
+    closed = upper_text(strip_text("order_status")).isin("REJECTED", "COMPLETED")
+    dates = {"ordered": "order_date", "required": "required_date", "shipped": "shipped_date"}
+    placed = shop_orders.groupBy("order_id").agg(*[F.min(parse_date(c)).alias(n) for n, c in dates.items()], F.coalesce(F.max(closed), F.lit(False)).alias("closed"))
+    waits = F.coalesce(F.col("shipped") > F.col("ordered"), ~F.col("closed")).cast("int")
+    late = F.greatest("ordered", F.date_add("required", 1))
+    overdue = waits * F.when(F.col("required").isNull() | (late >= F.col("shipped")), 0).otherwise(1)
+
+    def change(day, opened, fell_due, placed):
+        return F.struct(day.alias("day"), opened.alias("opened"), fell_due.alias("fell_due"), F.lit(placed).alias("placed"))
+
+    changes = F.array(change(F.col("ordered"), waits, F.lit(0), True), change(late, F.lit(0), overdue, False), change(F.col("shipped"), -waits, -overdue, False))
+    daily = (
+        placed.where(F.col("ordered").isNotNull()).select(F.inline(changes)).where(F.col("day").isNotNull())
+        .groupBy("day").agg(F.sum("opened").alias("opened"), F.sum("fell_due").alias("fell_due"), F.max(F.when(F.col("placed"), F.col("day"))).alias("placed"))
+    )
+    by_day = Window.orderBy("day")
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = daily.select(
+        "day", F.lead("day").over(by_day).alias("next"), F.min("placed").over(whole).alias("first"), F.max("placed").over(whole).alias("last"),
+        F.sum("opened").over(by_day).alias("open_orders"), F.sum("fell_due").over(by_day).alias("overdue_orders"),
+    ).where(F.col("day").between(F.col("first"), F.col("last")))
+    until = F.least(F.date_sub("next", 1), "last")  # nothing changes until the next row's day
+    return totals.select(F.explode(F.sequence("day", until)).alias("day"), "open_orders", "overdue_orders")
+
+
+ORDER_BACKLOG_BY_DAY_SQL = f"""
+WITH o AS (SELECT order_id, min({_q.date('order_date')}) AS ordered, min({_q.date('required_date')}) AS required, min({_q.date('shipped_date')}) AS shipped,
+                  coalesce(bool_or(upper({_q.strip('order_status')}) IN ('REJECTED', 'COMPLETED')), false) AS closed
+           FROM shop_orders GROUP BY order_id),
+d AS (SELECT CAST(unnest(generate_series(min(ordered), max(ordered), INTERVAL 1 DAY)) AS DATE) AS day FROM o)
+SELECT day, count(order_id) AS open_orders, count(order_id) FILTER (required < day) AS overdue_orders
+FROM d LEFT JOIN o ON ordered <= day AND (shipped > day OR (shipped IS NULL AND NOT closed))
+GROUP BY day
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from spokeline.jobs import analytics, ingest, quality, reports as report_jobs, streams
-from spokeline.plans import baskets, catalog, facts, integrity, orders, quality as quality_plans, reports, sales, segments
+from spokeline.plans import baskets, catalog, facts, integrity, orders, quality as quality_plans, reports, sales, segments, shares
 from spokeline.plans import ingest as ingest_plans
 from spokeline.streaming import reference_sql
 from spokeline.testing import duckdb_rows, same_rows
@@ -46,6 +46,9 @@ CASES = {
     "store_sales": (analytics.store_sales, facts.STORE_SALES_SQL),
     "products_bought_together": (analytics.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "customer_rfm_scores": (analytics.customer_rfm_scores, segments.CUSTOMER_RFM_SCORES_SQL),
+    "order_backlog_by_day": (analytics.order_backlog_by_day, orders.ORDER_BACKLOG_BY_DAY_SQL),
+    "product_abc_classes": (analytics.product_abc_classes, shares.PRODUCT_ABC_CLASSES_SQL),
+    "sales_report_reconciliation": (analytics.sales_report_reconciliation, shares.SALES_REPORT_RECONCILIATION_SQL),
     "csv_ingest_products": (ingest.csv_ingest_products, ingest_plans.CSV_INGEST_PRODUCTS_SQL),
     "csv_ingest_stores": (ingest.csv_ingest_stores, ingest_plans.CSV_INGEST_STORES_SQL),
     "csv_ingest_shop_orders": (ingest.csv_ingest_shop_orders, ingest_plans.CSV_INGEST_SHOP_ORDERS_SQL),
@@ -61,6 +64,7 @@ CASES = {
 
 ODD_CASES = ["category_sales", "product_stocks", "data_quality_scorecard", "quality_gate", "table_profile",
              "order_line_facts", "store_sales", "products_bought_together", "customer_rfm_scores",
+             "order_backlog_by_day", "product_abc_classes", "sales_report_reconciliation",
              "quarantine_shop_orders", "dedup_order_items", "csv_ingest_products", "order_line_gaps"]
 
 
