@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.jobs._common import run_dir
-from spokeline.plans import baskets, catalog, facts, integrity, orders, sales, segments, shares
+from spokeline.plans import baskets, catalog, facts, integrity, orders, sales, segments, shares, transfers
 from spokeline.sources import load_tables
 from spokeline.sources.csv import replace_output
 
@@ -166,6 +166,12 @@ def store_sales(spark: SparkSession, base_path: str) -> DataFrame:
     return facts.store_sales(t.order_items, t.order_stores, t.stores)
 
 
+def stock_transfer_plan(spark: SparkSession, base_path: str) -> DataFrame:
+    """Moves of stock from stores that hold more than they sell to stores that hold less."""
+    t = _t(spark, base_path)
+    return transfers.stock_transfer_plan(t.stocks, t.order_items, t.shop_orders, t.order_stores, t.stores, t.products)
+
+
 def products_bought_together(spark: SparkSession, base_path: str) -> DataFrame:
     """Pairs of products in the same order, how often, and how far beyond chance."""
     t = _t(spark, base_path)

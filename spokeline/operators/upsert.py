@@ -1,11 +1,7 @@
-"""Keyed upserts as a log-structured table.
-
-Each applied batch is stored whole as its own folder ``batch=<n>``; the
-merged table is, per key, the row of the latest batch (and within a batch
-the row latest by the batch's order column).  Applying a batch writes only
-that batch, so its cost does not grow with the table; a batch already
-committed is skipped, so a restart resumes at the first unapplied batch and
-reapplying a batch changes nothing.
+"""Keyed upserts: each batch is merged with the current rows into a new folder.
+
+A batch already merged is skipped, so a restart resumes at the first one left,
+and a merge that fails leaves the last complete table readable.
 """
 
 from __future__ import annotations
@@ -18,38 +14,44 @@ from pyspark.sql import functions as F
 from spokeline.sources import workspace
 
 
+def upsert(current: DataFrame | None, batch: DataFrame, key: str, order_column: str) -> DataFrame:
+    """``current`` with the rows of ``batch`` inserted, or put in the place of those with their key.
+
+    Of several rows in the batch with one key, that with the largest
+    ``order_column`` counts.  Rows without a key are left out.
+    """
+    rows = batch.where(F.col(key).isNotNull()).withColumn("_new", F.lit(True))
+    if current is not None:
+        rows = current.withColumn("_new", F.lit(False)).unionByName(rows)
+    latest = F.max_by(F.struct(*batch.columns), F.struct("_new", order_column))
+    return rows.groupBy(key).agg(latest.alias("row")).select("row.*")
+
+
 @dataclass
 class UpsertTable:
+    """A table under ``path`` that takes numbered batches in ascending order."""
+
     spark: SparkSession
     path: str
     key: str
     order_column: str
 
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id:06d}"
-
-    def applied(self) -> list[int]:
+    def _versions(self) -> list[str]:
         names = workspace.list_names(self.spark, self.path)
-        done = [n for n in names if n.startswith("batch=") and workspace.path_exists(self.spark, f"{self.path}/{n}/_SUCCESS")]
-        return sorted(int(n.split("=")[1]) for n in done)
+        return [n for n in names if n.startswith("batch=") and workspace.path_exists(self.spark, f"{self.path}/{n}/_SUCCESS")]
 
     def apply(self, batch_id: int, batch: DataFrame) -> bool:
         """Merge one batch; returns False when it was already applied."""
-        if batch_id in self.applied():
+        done, name = self._versions(), f"batch={batch_id:012d}"
+        if done and name <= done[-1]:
             return False
-        rows = batch.where(F.col(self.key).isNotNull())
         # A failed earlier attempt may have left part files; this folder is this batch's own.
-        rows.write.mode("overwrite").parquet(self._batch_path(batch_id))
+        upsert(self.merged() if done else None, batch, self.key, self.order_column).write.mode("overwrite").parquet(f"{self.path}/{name}")
         return True
 
     def merged(self) -> DataFrame:
-        """One row per key: the latest by (batch, order column)."""
-        done = self.applied()
+        """The table after the last batch: one row per key."""
+        done = self._versions()
         if not done:
             raise ValueError(f"no batch applied under {self.path}")
-        log = self.spark.read.option("basePath", self.path).parquet(*[self._batch_path(b) for b in done])
-        columns = [c for c in log.columns if c != "batch"]
-        latest = log.groupBy(self.key).agg(
-            F.max_by(F.struct(*columns), F.struct(F.col("batch"), F.col(self.order_column))).alias("row")
-        )
-        return latest.select("row.*")
+        return self.spark.read.parquet(f"{self.path}/{done[-1]}")

@@ -87,13 +87,11 @@ def with_shop_order_reasons(shop_orders: DataFrame) -> DataFrame:
 
 
 def split_quarantine(checked: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Write rows breaking no rule to ``accepted`` and the rest, with reasons, to ``quarantine``."""
-    checked = checked.checkpoint(eager=True)
-    accepted = checked.where(F.size("reasons") == 0).drop("reasons")
-    quarantined = checked.where(F.size("reasons") > 0)
-    replace_output(accepted, f"{out_dir}/accepted", owner=f"spokeline {name} accepted", fmt="parquet")
-    replace_output(quarantined, f"{out_dir}/quarantine", owner=f"spokeline {name} quarantine", fmt="parquet")
-    return quarantined
+    """Write every row once, to ``route=accepted`` if it breaks no rule, else to ``route=quarantine``; returns the quarantine."""
+    routed = checked.withColumn("route", F.when(F.size("reasons") > 0, "quarantine").otherwise("accepted"))
+    path = f"{out_dir}/routed"
+    replace_output(routed, path, owner=f"spokeline {name} routed", fmt="parquet", partition_by="route")
+    return checked.sparkSession.read.schema(routed.schema).parquet(path).where(F.col("route") == "quarantine").drop("route")
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:

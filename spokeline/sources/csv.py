@@ -109,7 +109,7 @@ def read_csv_typed(
     return raw.select(*cols)
 
 
-def replace_output(df: DataFrame, path: str, owner: str, fmt: str = "csv", single_file: bool = False) -> None:
+def replace_output(df: DataFrame, path: str, owner: str, fmt: str = "csv", single_file: bool = False, partition_by: str | None = None) -> None:
     """Write ``df`` at ``path`` (headed CSV or Parquet) in the place of an earlier output of the same job.
 
     The new output is complete before it takes the path, so a write that
@@ -120,6 +120,7 @@ def replace_output(df: DataFrame, path: str, owner: str, fmt: str = "csv", singl
 
     ``single_file`` makes ``path`` one CSV file instead of a folder of part files;
     all rows then pass through one task, so keep it for short reports.
+    ``partition_by`` names a column whose values get a folder each (Parquet only).
     """
     spark, path = df.sparkSession, path.rstrip("/")
     folder, name = path.rsplit("/", 1)
@@ -131,7 +132,7 @@ def replace_output(df: DataFrame, path: str, owner: str, fmt: str = "csv", singl
     if fmt == "csv":
         write_csv(df.coalesce(1) if single_file else df, staged)
     elif fmt == "parquet":
-        df.write.parquet(staged)
+        df.write.parquet(staged, partitionBy=partition_by)
     else:
         raise ValueError(f"unknown output format {fmt!r}")
     if single_file:

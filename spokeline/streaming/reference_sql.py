@@ -34,6 +34,12 @@ SELECT {_q.date('order_date')} AS order_day, count(*) AS order_rows, count(DISTI
 FROM shop_orders WHERE {_q.date('order_date')} IS NOT NULL GROUP BY 1
 """
 
+STREAM_DAILY_SALES_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, {_q.date('order_date')} AS day FROM shop_orders), l AS ({_q.lines_cte()})
+SELECT day, count(*) AS line_count, CAST(trunc(coalesce(sum(qty), 0)) AS BIGINT) AS total_quantity, {_q.round2('coalesce(sum(amount), 0)')} AS total_sales
+FROM l JOIN o ON l.order_id = o.order_id WHERE day IS NOT NULL GROUP BY day
+"""
+
 STREAM_DEDUP_ORDERS_SQL = """
 WITH n AS (SELECT *, row_number() OVER () AS pos FROM shop_orders),
 f AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY pos) AS k FROM n)

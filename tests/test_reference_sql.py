@@ -3,7 +3,7 @@
 import pytest
 
 from spokeline.jobs import analytics, ingest, quality, reports as report_jobs, streams
-from spokeline.plans import baskets, catalog, facts, integrity, orders, quality as quality_plans, reports, sales, segments, shares
+from spokeline.plans import baskets, catalog, facts, integrity, orders, quality as quality_plans, reports, sales, segments, shares, transfers
 from spokeline.plans import ingest as ingest_plans
 from spokeline.streaming import reference_sql
 from spokeline.testing import duckdb_rows, same_rows
@@ -44,6 +44,7 @@ CASES = {
     "category_discount_bands": (analytics.category_discount_bands, sales.CATEGORY_DISCOUNT_BANDS_SQL),
     "order_line_facts": (analytics.order_line_facts, facts.ORDER_LINE_FACTS_SQL),
     "store_sales": (analytics.store_sales, facts.STORE_SALES_SQL),
+    "stock_transfer_plan": (analytics.stock_transfer_plan, transfers.STOCK_TRANSFER_PLAN_SQL),
     "products_bought_together": (analytics.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "customer_rfm_scores": (analytics.customer_rfm_scores, segments.CUSTOMER_RFM_SCORES_SQL),
     "order_backlog_by_day": (analytics.order_backlog_by_day, orders.ORDER_BACKLOG_BY_DAY_SQL),
@@ -59,12 +60,14 @@ CASES = {
     "stream_validate_order_items": (streams.stream_validate_order_items, reference_sql.STREAM_VALIDATE_ORDER_ITEMS_SQL),
     "stream_top_sellers": (streams.stream_top_sellers, reference_sql.STREAM_TOP_SELLERS_SQL),
     "stream_daily_orders": (streams.stream_daily_orders, reference_sql.STREAM_DAILY_ORDERS_SQL),
+    "stream_daily_sales": (streams.stream_daily_sales, reference_sql.STREAM_DAILY_SALES_SQL),
     "stream_dedup_orders": (streams.stream_dedup_orders, reference_sql.STREAM_DEDUP_ORDERS_SQL),
 }
 
 ODD_CASES = ["category_sales", "product_stocks", "data_quality_scorecard", "quality_gate", "table_profile",
              "order_line_facts", "store_sales", "products_bought_together", "customer_rfm_scores",
              "order_backlog_by_day", "product_abc_classes", "sales_report_reconciliation",
+             "stock_transfer_plan", "stream_daily_sales", "quarantine_order_items",
              "quarantine_shop_orders", "dedup_order_items", "csv_ingest_products", "order_line_gaps"]
 
 
