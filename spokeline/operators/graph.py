@@ -8,43 +8,54 @@ after an executor is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Over how many join keys the members of one group are dealt.
+#: Over how many shares the members of one group are dealt.
 PARTS = 32
 
 
+def shared_links(memberships: DataFrame) -> DataFrame:
+    """(node, near) pairs that connect all nodes holding the same grp; none for a grp that one node holds alone.
+
+    Each node is linked to the smallest one of its share of the group, and those
+    to the smallest of all, so a group of n nodes gives fewer than 2n links.  Its
+    nodes are dealt over ``PARTS`` shares, so a very large group is no task of its own.
+    """
+    part = F.pmod(F.xxhash64("node"), F.lit(PARTS))
+    rows = memberships.where(F.col("grp").isNotNull() & F.col("node").isNotNull()).select("node", "grp", part.alias("part"))
+    within = rows.select("node", F.min("node").over(Window.partitionBy("grp", "part")).alias("near"))
+    heads = rows.groupBy("grp", "part").agg(F.min("node").alias("node"))
+    across = heads.select("node", F.min("node").over(Window.partitionBy("grp")).alias("near"))
+    return within.unionByName(across).where(F.col("node") != F.col("near")).distinct()
+
+
 def connected_components(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
     """Connected components of nodes linked through shared groups.
 
     ``memberships`` has columns (node, grp): nodes holding the same grp are
     linked.  ``nodes`` has column node and lists every node, linked or not.
     Returns (node, component) where component is the smallest node id of
-    the component.  Links are never expanded to pairs: each round sends the
-    smallest label of every group to its members (a min per group), then
-    shortcuts labels through the node they point to.  A group's members are
-    dealt over ``PARTS`` join keys, so a very large group is no task of its own.
+    the component.  Each round gives every linked node the smallest label
+    next to it, then shortcuts labels through the node they point to.  Nodes
+    without links take no part in the rounds.
     """
-    part = F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int")
-    m = memberships.select("node", "grp").where(F.col("grp").isNotNull()).distinct().checkpoint(eager=True)
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    links = shared_links(memberships).checkpoint(eager=True)
+    both = links.unionByName(links.select(F.col("near").alias("node"), F.col("node").alias("near"))).checkpoint(eager=True)
+    labels = both.groupBy("node").agg(F.min("near").alias("near")).select("node", F.least("node", "near").alias("label")).checkpoint(eager=True)
     while True:
-        group_min = m.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        sent = group_min.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-        node_min = m.withColumn("part", part).join(sent, ["grp", "part"]).groupBy("node").agg(F.min("glabel").alias("nlabel"))
-        stepped = labels.join(node_min, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nlabel", "label")).alias("label")
-        )
-        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        next_to = both.join(labels.select(F.col("node").alias("near"), "label"), "near").groupBy("node").agg(F.min("label").alias("nlabel"))
+        stepped = labels.join(next_to, "node").select("node", F.col("label").alias("old"), F.least("label", "nlabel").alias("label"))
+        hop = labels.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = (
-            stepped.join(hop, "label", "left")
-            .select("node", "old", F.least("label", F.coalesce("hop", "label")).alias("label"))
+            stepped.join(hop, "label")
+            .select("node", "old", F.least("label", "hop").alias("label"))
             .checkpoint(eager=True)
         )
         labels = jumped.select("node", "label")
         if jumped.where(F.col("label") != F.col("old")).isEmpty():
-            return labels.withColumnRenamed("label", "component")
+            break
+    return nodes.select("node").distinct().join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("component"))
 
 
 def ancestor_paths(links: DataFrame) -> DataFrame:

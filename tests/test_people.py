@@ -5,6 +5,7 @@ import re
 import pandas as pd
 
 from spokeline.functions.text import MISSING_TOKENS, WHITESPACE
+from spokeline.operators.graph import shared_links
 from spokeline.plans import people
 
 
@@ -67,6 +68,15 @@ def test_clusters_match_brute_force_on_odd_tables(spark, odd_dir):
     assert sorted(tuple(r) for r in people.identity_clusters(customers).collect()) == _brute_clusters(rows)
 
 
+def test_only_shared_groups_give_links(spark):
+    # one group of 500 nodes, and a group for each node that nobody shares
+    rows = [(n, "all") for n in range(500)] + [(n, f"own {n}") for n in range(1000)]
+    links = [tuple(r) for r in shared_links(spark.createDataFrame(rows, "node long, grp string")).collect()]
+    assert 499 <= len(links) < 2 * 500
+    assert all(near < node < 500 for node, near in links)
+    assert {node for node, _ in links} == set(range(1, 500))
+
+
 def test_golden_record_takes_smallest_member_with_a_value(spark):
     # Made-up customers forming one cluster through a shared email.
     rows = [
