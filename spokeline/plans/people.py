@@ -56,8 +56,8 @@ def golden_records(customers: DataFrame, clusters: DataFrame) -> DataFrame:
         "email": lambda c: lower_text(strip_text(c)),
         "phone": lambda c: strip_text(c),
     }
-    rows = customers.join(clusters.select("customer_id", "cluster_id"), "customer_id")
-    aggs = [F.count_distinct("customer_id").alias("member_count")]
+    rows = customers.join(clusters, "customer_id")
+    aggs = [F.max("cluster_size").alias("member_count")]
     for name, clean in fields.items():
         raw = null_if_missing(F.col(name))
         pick = F.when(raw.isNotNull(), F.struct(F.col("customer_id").alias("id"), clean(raw).alias("v")))
