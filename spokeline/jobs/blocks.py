@@ -27,6 +27,7 @@ from spokeline.functions import (
 from spokeline.jobs._common import run_dir
 from spokeline.operators.checks import MissingColumnsError, check_plan, require_columns, validate
 from spokeline.operators.cleaning import CleanCheck, CleanSpec, check_cleaned, clean_frame
+from spokeline.operators.lookups import join_popular
 from spokeline.operators.measures import order_lines, stock_partials, total_sales
 from spokeline.plans import duckdb_sql as _q
 from spokeline.plans import quality as quality_plans
@@ -197,13 +198,13 @@ def join_product_category(spark: SparkSession, base_path: str) -> DataFrame:
 def join_items_product(spark: SparkSession, base_path: str) -> DataFrame:
     """Each order line with its product (inner join on product_id)."""
     t = _t(spark, base_path)
-    return t.order_items.join(t.products.drop("list_price"), "product_id")
+    return join_popular(t.order_items, t.products.drop("list_price"), "product_id")
 
 
 def join_items_category(spark: SparkSession, base_path: str) -> DataFrame:
     """Each order line with its product's category name."""
     t = _t(spark, base_path)
-    return t.order_items.join(reports.product_categories(t.products, t.categories), "product_id")
+    return join_popular(t.order_items, reports.product_categories(t.products, t.categories), "product_id")
 
 
 def join_stocks_product(spark: SparkSession, base_path: str) -> DataFrame:
@@ -223,7 +224,7 @@ def join_shared_columns(spark: SparkSession, base_path: str) -> DataFrame:
     t = _t(spark, base_path)
     items = t.order_items.withColumnRenamed("list_price", "list_price_x")
     products = t.products.withColumnRenamed("list_price", "list_price_y")
-    return items.join(products, "product_id")
+    return join_popular(items, products, "product_id")
 
 
 # Aggregates and ordering.
