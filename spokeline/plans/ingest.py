@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokeline.functions import is_missing, null_if_missing, parse_date, parse_double
+from spokeline.operators.lookups import deal
 from spokeline.plans import duckdb_sql as _q
 from spokeline.plans.retail import RAW_COLUMNS, TYPED_SCHEMAS, typed_parsers
 from spokeline.sources.csv import read_csv_typed, replace_output, write_csv
@@ -70,7 +71,7 @@ def with_order_item_reasons(order_items: DataFrame) -> DataFrame:
 def with_shop_order_reasons(shop_orders: DataFrame) -> DataFrame:
     """Orders with the rules each breaks, repeated order ids included."""
     repeated = (
-        shop_orders.where(F.col("order_id").isNotNull())
+        deal(shop_orders.select("order_id").where(F.col("order_id").isNotNull()), "order_id")
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
@@ -83,7 +84,7 @@ def with_shop_order_reasons(shop_orders: DataFrame) -> DataFrame:
         ("duplicate_id", F.coalesce(F.col("repeated"), F.lit(False))),
     ]
     columns = list(shop_orders.columns)
-    return shop_orders.join(repeated, "order_id", "left").select(*columns, _reasons(rules).alias("reasons"))
+    return deal(shop_orders, "order_id").join(repeated, "order_id", "left").select(*columns, _reasons(rules).alias("reasons"))
 
 
 def split_quarantine(checked: DataFrame, out_dir: str, name: str) -> DataFrame:
@@ -97,10 +98,9 @@ def split_quarantine(checked: DataFrame, out_dir: str, name: str) -> DataFrame:
 def dedup_rows(df: DataFrame) -> DataFrame:
     """One copy of each distinct row (nulls equal nulls, text compared exactly).
 
-    Partial aggregation collapses copies on each executor before the shuffle,
-    so a row repeated a million times costs one row per task.
+    Most rows are there once, so all are dealt before copies are looked for.
     """
-    return df.distinct()
+    return deal(df, *df.columns).distinct()
 
 
 # Reference SQL (DuckDB).
