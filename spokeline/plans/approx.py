@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions import parse_double
+from spokeline.operators.lookups import deal, join_popular
 from spokeline.plans.reports import product_categories
 
 # Relative standard deviation of the distinct-count sketches.  The stated
@@ -35,16 +36,12 @@ def approx_customers_per_category(
 ) -> DataFrame:
     """Estimated distinct customers who bought in each category name.
 
-    Lines are reduced to distinct (order, category) pairs before meeting the
-    orders, so the big join carries one row per order and category.
+    Lines and orders are dealt by order once; there the lines are reduced to
+    distinct (order, category) pairs before they meet the orders.
     """
-    order_cats = (
-        order_items.select("order_id", "product_id")
-        .join(product_categories(products, categories), "product_id")
-        .select("order_id", "category_name")
-        .distinct()
-    )
-    buyers = shop_orders.select("order_id", "customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    bought = join_popular(order_items.select("order_id", "product_id"), product_categories(products, categories), "product_id")
+    order_cats = deal(bought.select("order_id", "category_name"), "order_id").distinct()
+    buyers = deal(shop_orders.select("order_id", "customer_id").where(F.col("customer_id").isNotNull()), "order_id").distinct()
     return (
         order_cats.join(buyers, "order_id")
         .groupBy("category_name")
