@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from spokeline.operators.lookups import deal, join_popular
+from spokeline.plans.ingest import dedup_rows
+from spokeline.plans.orders import order_line_gaps
 
 
 def test_rows_of_a_popular_key_are_dealt_and_each_finds_its_match(spark):
@@ -21,3 +23,13 @@ def test_rows_of_a_key_are_dealt_over_all_partitions(spark):
     where = dealt.select("key", F.spark_partition_id().alias("part"))
     assert where.distinct().count() == 5000
     assert where.select("part").distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_repeats_are_looked_for_after_rows_are_dealt(spark):
+    lines = spark.createDataFrame([(1, 1), (1, 1), (2, 1)], "order_id long, item_id long")
+    orders = spark.createDataFrame([(1,), (3,)], "order_id long")
+    for found in (dedup_rows(lines), order_line_gaps(orders, lines)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        # no grouping asks for a shuffle of its own, so none begins where rows are read
+        assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
+    assert sorted(tuple(r) for r in dedup_rows(lines).collect()) == [(1, 1), (2, 1)]
