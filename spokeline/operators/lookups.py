@@ -7,16 +7,30 @@ from pyspark.sql import functions as F
 
 #: A key with more rows than this is dealt over several join keys, each with about so many rows.
 ROWS_PER_KEY = 250_000
+#: Rows that a task compares at once, on average; with all their columns they take some hundred megabytes.
+ROWS_PER_TASK = 500_000
 
 
-def deal(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` with the rows of a key in the same one of ``spark.sql.shuffle.partitions`` partitions.
+def deal(df: DataFrame, *keys: str, like: DataFrame | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` with the rows of a key in the same partition, of which there are as many as the rows need.
 
     For keys with few rows each, such as order ids.  Grouping by them right at the scan
     would keep nearly every row in memory and save nothing, and Spark merges
     small partitions by their compressed size, in which millions of ids fit.
+    ``like`` is the table whose rows are counted, if not ``df`` itself: tables dealt
+    like the same one meet in a join as they are.  There are never fewer
+    partitions than ``spark.sql.shuffle.partitions``.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    rows = (df if like is None else like).count()
+    return df.repartition(max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_task)), *keys)
+
+
+def count_keys(df: DataFrame, key: str, slices: int = 16) -> DataFrame:
+    """(key, n): how many rows of ``df`` have each value, null included, where most are rare and some may be very frequent."""
+    # rows of a frequent value come from many tasks, which keeps them apart for the first count
+    sliced = df.select(key, F.pmod(F.spark_partition_id(), F.lit(slices)).alias("slice"))
+    partial = deal(sliced, key, "slice", like=df).groupBy(key, "slice").agg(F.count(F.lit(1)).alias("n"))
+    return deal(partial.drop("slice"), key, like=df).groupBy(key).agg(F.sum("n").alias("n"))
 
 
 def join_popular(rows: DataFrame, found: DataFrame, key: str, how: str = "inner", rows_per_key: int = ROWS_PER_KEY) -> DataFrame:

@@ -40,8 +40,8 @@ def approx_customers_per_category(
     distinct (order, category) pairs before they meet the orders.
     """
     bought = join_popular(order_items.select("order_id", "product_id"), product_categories(products, categories), "product_id")
-    order_cats = deal(bought.select("order_id", "category_name"), "order_id").distinct()
-    buyers = deal(shop_orders.select("order_id", "customer_id").where(F.col("customer_id").isNotNull()), "order_id").distinct()
+    order_cats = deal(bought.select("order_id", "category_name"), "order_id", like=order_items).distinct()
+    buyers = deal(shop_orders.select("order_id", "customer_id").where(F.col("customer_id").isNotNull()), "order_id", like=order_items).distinct()
     return (
         order_cats.join(buyers, "order_id")
         .groupBy("category_name")

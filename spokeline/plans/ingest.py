@@ -71,7 +71,7 @@ def with_order_item_reasons(order_items: DataFrame) -> DataFrame:
 def with_shop_order_reasons(shop_orders: DataFrame) -> DataFrame:
     """Orders with the rules each breaks, repeated order ids included."""
     repeated = (
-        deal(shop_orders.select("order_id").where(F.col("order_id").isNotNull()), "order_id")
+        deal(shop_orders.select("order_id").where(F.col("order_id").isNotNull()), "order_id", like=shop_orders)
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)

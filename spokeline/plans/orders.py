@@ -13,7 +13,7 @@ from spokeline.plans import duckdb_sql as _q
 def order_line_gaps(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Orders whose lines are missing, repeated or not numbered 1..n, and lines without an order."""
     lines = (
-        deal(order_items.select("order_id", "item_id").where(F.col("order_id").isNotNull()), "order_id")
+        deal(order_items.select("order_id", "item_id").where(F.col("order_id").isNotNull()), "order_id", like=order_items)
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("line_rows"),
@@ -22,7 +22,7 @@ def order_line_gaps(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame
             F.min("item_id").alias("min_item"),
         )
     )
-    orders = deal(shop_orders.select("order_id").where(F.col("order_id").isNotNull()), "order_id").distinct().withColumn("known", F.lit(True))
+    orders = deal(shop_orders.select("order_id").where(F.col("order_id").isNotNull()), "order_id", like=order_items).distinct().withColumn("known", F.lit(True))
     joined = orders.join(lines, "order_id", "full")
     line_rows = F.coalesce(F.col("line_rows"), F.lit(0))
     distinct_items = F.coalesce(F.col("distinct_items"), F.lit(0))

@@ -33,3 +33,9 @@ def test_repeats_are_looked_for_after_rows_are_dealt(spark):
         # no grouping asks for a shuffle of its own, so none begins where rows are read
         assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
     assert sorted(tuple(r) for r in dedup_rows(lines).collect()) == [(1, 1), (2, 1)]
+
+
+def test_more_rows_are_dealt_over_more_tasks(spark):
+    lines = spark.range(1000).select((F.col("id") % 300).alias("order_id"), "id")
+    assert deal(lines, "order_id", rows_per_task=10).rdd.getNumPartitions() == 100
+    assert deal(lines.limit(1), "order_id", like=lines, rows_per_task=10).rdd.getNumPartitions() == 100
