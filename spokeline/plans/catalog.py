@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions import lower_text, parse_date, parse_decimal, round_decimal, round_ratio, strip_text
+from spokeline.operators.lookups import deal
 from spokeline.operators.measures import line_amount, stock_partials, stock_rows
 from spokeline.plans import duckdb_sql as _q
 
@@ -36,6 +37,13 @@ def store_stock_value(stocks: DataFrame, products: DataFrame, stores: DataFrame)
     )
 
 
+def units_in_orders(order_items: DataFrame, orders: DataFrame, name: str) -> DataFrame:
+    """(product_id, ``name``): units per product on the lines of some orders, each line counted once."""
+    lines = deal(order_items.select("order_id", "product_id", "quantity").where(F.col("order_id").isNotNull()), "order_id", like=order_items)
+    found = lines.join(deal(orders, "order_id", like=order_items), "order_id", "left_semi")
+    return found.select("product_id", parse_decimal("quantity").alias("qty")).groupBy("product_id").agg(F.sum("qty").alias(name))
+
+
 def low_stock_best_sellers(
     order_items: DataFrame, shop_orders: DataFrame, stocks: DataFrame, products: DataFrame, days: int = 28, below: int = 5
 ) -> DataFrame:
@@ -43,12 +51,7 @@ def low_stock_best_sellers(
     orders = shop_orders.select("order_id", parse_date("order_date").alias("day")).where(F.col("day").isNotNull())
     latest = orders.agg(F.max("day")).scalar()
     recent_orders = orders.where(F.col("day") >= F.date_sub(latest, days - 1)).select("order_id")
-    recent = (
-        order_items.select("order_id", "product_id", parse_decimal("quantity").alias("qty"))
-        .join(recent_orders, "order_id", "left_semi")
-        .groupBy("product_id")
-        .agg(F.sum("qty").alias("recent_units"))
-    )
+    recent = units_in_orders(order_items, recent_orders, "recent_units")
     stock = stock_rows(stocks).groupBy("product_id").agg(F.sum("qty").alias("stock_units"))
     joined = (
         products.select("product_id", "product_name")
@@ -216,12 +219,7 @@ def stock_cover_weeks(
     orders = shop_orders.select("order_id", parse_date("order_date").alias("day")).where(F.col("day").isNotNull())
     latest = orders.agg(F.max("day")).scalar()
     recent_orders = orders.where(F.col("day") > F.date_sub(latest, 7 * weeks)).select("order_id")
-    sold = (
-        order_items.select("order_id", "product_id", parse_decimal("quantity").alias("qty"))
-        .join(recent_orders, "order_id", "left_semi")
-        .groupBy("product_id")
-        .agg(F.sum("qty").alias("sold"))
-    )
+    sold = units_in_orders(order_items, recent_orders, "sold")
     stock = stock_rows(stocks).groupBy("product_id").agg(F.sum("qty").alias("units"))
     joined = (
         products.select("product_id", "product_name")

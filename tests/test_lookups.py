@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from spokeline.operators.lookups import deal, join_popular
+from spokeline.plans.catalog import units_in_orders
 from spokeline.plans.ingest import dedup_rows
 from spokeline.plans.orders import order_line_gaps
 
@@ -39,3 +40,10 @@ def test_more_rows_are_dealt_over_more_tasks(spark):
     lines = spark.range(1000).select((F.col("id") % 300).alias("order_id"), "id")
     assert deal(lines, "order_id", rows_per_task=10).rdd.getNumPartitions() == 100
     assert deal(lines.limit(1), "order_id", like=lines, rows_per_task=10).rdd.getNumPartitions() == 100
+
+
+def test_lines_of_some_orders_are_found_after_both_are_dealt(spark):
+    lines = spark.createDataFrame([(1, 7, "2"), (1, 7, "2"), (2, 7, "1"), (None, 8, "1")], "order_id long, product_id long, quantity string")
+    found = units_in_orders(lines, spark.createDataFrame([(1,), (1,), (None,)], "order_id long"), "units")
+    assert [(r.product_id, int(r.units)) for r in found.collect()] == [(7, 4)]
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
