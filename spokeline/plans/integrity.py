@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokeline.functions import is_missing, lower_text, null_if_missing, strip_text
+from spokeline.operators.lookups import ROWS_PER_TASK, count_keys, deal
 from spokeline.plans import duckdb_sql as _q
 from spokeline.plans.retail import RAW_COLUMNS, TABLES
 
@@ -26,14 +27,21 @@ FOREIGN_KEYS = (
 )
 
 
-def relation_integrity(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+def relation_integrity(child: DataFrame, column: str, parent: DataFrame, parent_column: str, few_keys: int = ROWS_PER_TASK) -> DataFrame:
     """Row, null and orphan counts of one foreign key.
 
     The child is first reduced to one row per key value with its count, so
-    a hot key costs one row in the join, not a third of the table.
+    a hot key costs one row in the join, not a third of the table.  Where the parent
+    has many keys, both sides are dealt by key first, so that no task holds
+    more of them than fit its memory.
     """
-    keys = child.groupBy(F.col(column).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    known = parent.select(F.col(parent_column).alias("k")).where(F.col("k").isNotNull()).distinct().withColumn("known", F.lit(True))
+    values = child.select(F.col(column).alias("k"))
+    known = parent.select(F.col(parent_column).alias("k")).where(F.col("k").isNotNull())
+    if parent.count() > few_keys:
+        keys, known = count_keys(values, "k"), deal(known, "k", like=values)
+    else:
+        keys = values.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    known = known.distinct().withColumn("known", F.lit(True))
     joined = keys.join(known, "k", "left")
     orphan = F.col("k").isNotNull() & F.col("known").isNull()
     return joined.agg(

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from spokeline.operators.lookups import deal, join_popular
+from spokeline.operators.lookups import count_keys, deal, join_popular
 from spokeline.plans.catalog import units_in_orders
+from spokeline.plans.integrity import relation_integrity
 from spokeline.plans.ingest import dedup_rows
 from spokeline.plans.orders import order_line_gaps
 
@@ -47,3 +48,13 @@ def test_lines_of_some_orders_are_found_after_both_are_dealt(spark):
     found = units_in_orders(lines, spark.createDataFrame([(1,), (1,), (None,)], "order_id long"), "units")
     assert [(r.product_id, int(r.units)) for r in found.collect()] == [(7, 4)]
     assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
+
+
+def test_keys_are_counted_alike_however_many_there_are(spark):
+    child = spark.createDataFrame([(None,), (None,), (5,), (6,)] + [(1,)] * 50, "key long")
+    parent = spark.createDataFrame([(1,), (1,), (5,), (None,)], "id long")
+    assert {(r.key, r.n) for r in count_keys(child, "key").collect()} == {(None, 2), (5, 1), (6, 1), (1, 50)}
+    for few_keys in (0, 100):
+        found = relation_integrity(child, "key", parent, "id", few_keys=few_keys)
+        assert tuple(found.first()) == (54, 2, 1, 1)
+        assert ("REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()) == (few_keys == 0)
