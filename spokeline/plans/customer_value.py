@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions import parse_date
+from spokeline.operators.lookups import deal
 from spokeline.operators.measures import amount_sums, order_lines
 
 #: Periods before a cut in which a customer's orders are counted.
@@ -35,18 +36,22 @@ def customer_periods(shop_orders: DataFrame, order_items: DataFrame, days: int =
     in the four periods before.
     """
     dated = shop_orders.select("order_id", "customer_id", parse_date("order_date").alias("day")).where(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
+    dated = deal(dated, "order_id", like=order_items)
     placed = dated.groupBy("order_id").agg(F.min("day").alias("day"))
     latest = F.lit(placed.agg(F.max("day").alias("latest")).first()["latest"]).cast("date")
-    worth = order_lines(order_items, ("order_id",)).groupBy("order_id").agg(*amount_sums())
+    worth = order_lines(deal(order_items, "order_id", like=order_items), ("order_id",)).groupBy("order_id").agg(*amount_sums())
     orders = dated.select("order_id", "customer_id").distinct().join(placed, "order_id").join(worth, "order_id", "left")
     period = F.floor(F.date_diff(latest, "day") / days)
     history = [
         measure
         for cut in range(3)
         for recent in [F.col("period").between(cut, cut + LOOK_BACK - 1)]
-        for measure in (F.max(F.col("period") >= cut).alias(f"known_{cut}"), F.count_if(recent).alias(f"orders_{cut}"), _spent(recent).alias(f"year_{cut}"))
+        for measure in (F.max(F.col("period") >= cut).alias(f"known_{cut}"), F.coalesce(F.sum(F.when(recent, F.col("orders"))), F.lit(0)).alias(f"orders_{cut}"), _spent(recent).alias(f"year_{cut}"))
     ]
-    return orders.withColumn("period", period).groupBy("customer_id").agg(*[_spent(F.col("period") == k).alias(f"spent_{k}") for k in range(2)], *history)
+    # by period first, so that a customer with very many orders is no single task
+    placed_in = deal(orders.select("customer_id", period.alias("period"), "amount_sum", "far_sum"), "customer_id", "period", like=shop_orders)
+    periods = placed_in.groupBy("customer_id", "period").agg(F.count(F.lit(1)).alias("orders"), *amount_sums("amount_sum", "far_sum"))
+    return deal(periods, "customer_id", like=shop_orders).groupBy("customer_id").agg(*[_spent(F.col("period") == k).alias(f"spent_{k}") for k in range(2)], *history)
 
 
 def _band(cut: int) -> Column:
@@ -63,7 +68,7 @@ def predict_spend(customers: DataFrame, cut: int, name: str) -> DataFrame:
     """
     learned = customers.where(f"known_{cut + 1}").groupBy(_band(cut + 1).alias("band")).agg(F.avg(f"spent_{cut}").alias("usual"))
     expected = F.greatest(F.coalesce("usual", F.col(f"year_{cut}") / LOOK_BACK), F.lit(0.0))
-    return customers.withColumn("band", _band(cut)).join(learned, "band", "left").withColumn(name, F.when(F.col(f"known_{cut}"), expected)).drop("band", "usual")
+    return customers.withColumn("band", _band(cut)).join(F.broadcast(learned), "band", "left").withColumn(name, F.when(F.col(f"known_{cut}"), expected)).drop("band", "usual")
 
 
 def forecast_customer_value(customers: DataFrame) -> DataFrame:
