@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from spokeline.operators.lookups import count_keys, deal, join_popular
-from spokeline.plans.catalog import units_in_orders
+from spokeline.plans.catalog import low_stock_best_sellers, units_in_orders
 from spokeline.plans.integrity import relation_integrity
 from spokeline.plans.ingest import dedup_rows
 from spokeline.plans.orders import order_line_gaps
@@ -58,3 +58,13 @@ def test_keys_are_counted_alike_however_many_there_are(spark):
         found = relation_integrity(child, "key", parent, "id", few_keys=few_keys)
         assert tuple(found.first()) == (54, 2, 1, 1)
         assert ("REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()) == (few_keys == 0)
+
+
+def test_low_stock_deals_lines_and_orders_before_joining_them(spark):
+    lines = spark.createDataFrame([(1, 7, "2"), (1, 8, "9"), (2, 7, "1")], "order_id long, product_id long, quantity string")
+    orders = spark.createDataFrame([(1, "2018-03-01"), (2, "2017-01-01")], "order_id long, order_date string")
+    stocks = spark.createDataFrame([(1, 7, "4"), (1, 8, "5")], "store_id long, product_id long, quantity string")
+    products = spark.createDataFrame([(7, "a"), (8, "b")], "product_id long, product_name string")
+    found = low_stock_best_sellers(lines, orders, stocks, products)
+    assert [tuple(r) for r in found.collect()] == [(7, "a", 2.0, 4.0)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 2
