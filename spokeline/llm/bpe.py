@@ -16,6 +16,7 @@ a word costs only the nodes that are its own.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import unicodedata
@@ -219,11 +220,15 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
         encoder = Encoder(Vocabulary(shared.value))  # its memory ends with the task
-        for batch in batches:
-            for at in range(0, max(len(batch), 1), 1000):
-                part = batch.slice(at, 1000)
-                ids, decoded = encoder.encode_batch(part.column("text").to_pylist())
-                counts = [x.count(" ") + 1 if x else 0 for x in ids]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())], names=["doc_id", "n_tokens", "ids", "decoded"])
+        gc.disable()  # nothing here refers to itself, and each search for that goes through all known words
+        try:
+            for batch in batches:
+                for at in range(0, max(len(batch), 1), 1000):
+                    part = batch.slice(at, 1000)
+                    ids, decoded = encoder.encode_batch(part.column("text").to_pylist())
+                    counts = [x.count(" ") + 1 if x else 0 for x in ids]
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())], names=["doc_id", "n_tokens", "ids", "decoded"])
+        finally:
+            gc.enable()
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(work, SCHEMA)
