@@ -5,7 +5,9 @@ contexts, the last few bytes and the word so far, the training texts give the
 odds of the next bit.  Logistic mixing adds the contexts' log odds, each times a
 weight; the position in the byte picks the set of weights, and the weights learn
 from every bit as the text is read.  Every stretch of a text starts from the same
-weights, so a score depends on no other text's.
+weights, so a score depends on no other text's.  These weights are learned from all
+training texts: each shard finds those that predict a fifth of its texts best from
+the others, and the shards' answers are averaged, each by how much it tells.
 
 Contexts are counted by key across the corpus, each with the bytes that follow
 it, and every shard of texts gets the odds of its own contexts back.  So no
@@ -18,7 +20,6 @@ Beside it stands a plain baseline, the smoothed frequency of each word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,9 +39,13 @@ STRETCH = 4096
 #: The greatest log odds that a reply can hold; its steps are finest around even odds.
 _MOST_ODDS = 22.0
 _PAD = 4
+#: Bytes of text in a shard.  They follow the texts and not the cluster, as the weights learned in a shard depend on its size.
+SHARD = 5_000_000
+#: The weight of every context before anything is learned.
+EVEN = 0.3
 #: Texts laid out at once: enough to share situations, few enough for the processor's cache.
 TOGETHER = 100
-_COUNTS = pa.schema([("shard", pa.int32()), ("bucket", pa.int32()), ("words", pa.binary()), ("times", pa.binary()), ("size", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+_COUNTS = pa.schema([("shard", pa.int32()), ("bucket", pa.int32()), ("words", pa.binary()), ("times", pa.binary()), ("size", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("tuning", pa.binary())])
 _ENDS_WORD = np.zeros(256, dtype=bool)
 _ENDS_WORD[[0, 0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -92,18 +97,17 @@ def _situations(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     line = np.zeros(len(words.data) + (len(sizes) + 1) * _PAD, dtype=np.uint8)
     line[np.arange(len(words.data)) + np.repeat(shift, sizes)] = words.data
     wide = line.astype(np.uint64)
-    last = [np.concatenate([np.zeros(o, np.uint64), wide[:-o]]) << np.uint64(8 * o - 8) for o in range(1, 5)]
+    four = np.zeros(len(line), dtype=np.uint64)  # the last four bytes, the latest in the low eight bits
+    four[_PAD:] = np.ndarray(len(line) - _PAD, ">u4", line, strides=(1,))
     begins = np.maximum.accumulate(np.where(np.concatenate([[True], _ENDS_WORD[line[:-1]]]), np.arange(len(line)), 0))
     prefix = running_hash(line, begins)
-    two = last[0] | last[1]
-    four = two | last[2] | last[3]
     counted = sizes + 1
     spans = np.concatenate([[0], np.cumsum(counted)])
     seen = np.arange(spans[-1]) + np.repeat(words.offsets[:-1] + shift - spans[:-1], counted)
-    hashes = mix(four * np.uint64(0xD1342543DE82EF95) + prefix * np.uint64(3) + wide * _SPREAD)[seen]
+    hashes = mix((four * np.uint64(0xD1342543DE82EF95) + prefix * np.uint64(3) + wide * _SPREAD)[seen])
     first, places = _distinct(hashes)
     at = seen[first]
-    contexts = (two[at], two[at] | last[2][at], four[at], prefix[at])
+    contexts = (four[at] & np.uint64(0xFFFF), four[at] & np.uint64(0xFFFFFF), four[at], prefix[at])
     keys = np.stack([mix(c + np.uint64(i)) >> np.uint64(16) << np.uint64(8) | wide[at] for i, c in enumerate(contexts)], axis=1)
     return hashes[first], keys, places, counted
 
@@ -121,9 +125,13 @@ def lay_out(column: pa.Array | pa.ChunkedArray) -> Reading:
     return Reading(keys, rank[pairs].reshape(-1, CONTEXTS), places, np.concatenate([[0], np.cumsum(np.concatenate(counted))]))
 
 
-def _pair_counts(reading: Reading, learns: np.ndarray) -> np.ndarray:
-    """How often each key occurs in the texts that ``learns`` marks."""
-    times = np.bincount(reading.places, np.repeat(learns, np.diff(reading.spans)), len(reading.pairs))
+def _times(reading: Reading, chosen: np.ndarray) -> np.ndarray:
+    """How often each situation occurs in the texts that ``chosen`` marks."""
+    return np.bincount(reading.places, np.repeat(chosen, np.diff(reading.spans)), len(reading.pairs))
+
+
+def _pair_counts(reading: Reading, times: np.ndarray) -> np.ndarray:
+    """How often each key occurs, if the situations occur so many times."""
     return np.bincount(reading.pairs.reshape(-1), np.repeat(times, CONTEXTS), len(reading.keys)).astype(np.uint64)
 
 
@@ -193,18 +201,26 @@ def _answers(reading: Reading, buckets: int, replies: dict[int, pa.Buffer]) -> n
     return odds
 
 
-def starting_weights(reading: Reading, odds: np.ndarray, rounds: int = 12) -> np.ndarray:
-    """For each context and bit position the weight that predicts some texts best, by Newton's method."""
-    weights = np.full((CONTEXTS, 8), 0.3)
-    times = np.bincount(reading.places, minlength=len(reading.pairs)).astype(np.float64)
+def fit_weights(pairs: np.ndarray, times: np.ndarray, odds: np.ndarray, rounds: int) -> np.ndarray:
+    """The weights that predict some situations best, by Newton's method, and how much these tell about them.
+
+    For each bit position there are the curvature, a square, and in a last column its product with the weights.
+    """
+    found = np.zeros((8, CONTEXTS, CONTEXTS + 1))
     for bit in range(8):
-        against = odds[:, bit][reading.pairs].astype(np.float64)
+        against, weights = odds[:, bit][pairs].astype(np.float64), np.full(CONTEXTS, EVEN)
         for _ in range(rounds):
-            miss = 1 / (1 + np.exp(-np.clip(against @ weights[:, bit], -30, 30)))
-            slope = against.T @ (times * miss) + weights[:, bit] - 0.3  # few texts leave the weights near 0.3
-            curve = (against * (times * miss * (1 - miss))[:, None]).T @ against + np.eye(CONTEXTS)
-            weights[:, bit] -= np.linalg.solve(curve, slope)
-    return weights.astype(np.float32)
+            miss = 1 / (1 + np.exp(-np.clip(against @ weights, -30, 30)))
+            curve = (against * (times * miss * (1 - miss))[:, None]).T @ against
+            weights -= np.linalg.solve(curve + np.eye(CONTEXTS), against.T @ (times * miss) + weights - EVEN)
+            found[bit] = np.column_stack([curve, curve @ weights])
+    return found
+
+
+def starting_weights(found: list[np.ndarray]) -> np.ndarray:
+    """For each context and bit position the mean of the weights that the shards found; few texts leave it near the even one."""
+    total = sum(found, np.zeros((8, CONTEXTS, CONTEXTS + 1)))
+    return np.stack([np.linalg.solve(t[:, :-1] + np.eye(CONTEXTS), t[:, -1] + EVEN) for t in total], axis=1).astype(np.float32)
 
 
 def read_texts(reading: Reading, odds: np.ndarray, start: np.ndarray, rate: float = RATE, stretch: int = STRETCH) -> np.ndarray:
@@ -233,8 +249,11 @@ def read_texts(reading: Reading, odds: np.ndarray, start: np.ndarray, rate: floa
     return np.bincount(owner[order], total, len(parts)) / np.log(10)
 
 
-def _shard_counts(buckets: int):
-    """A shard's distinct words, and its contexts with the next byte, with how often its training texts hold them; one row for each bucket."""
+def _shard_counts(buckets: int, tuning: int):
+    """A shard's distinct words, and its contexts with the next byte, with how often its training texts hold them; one row for each bucket.
+
+    The first bucket also gets what the shard tells about the starting weights.
+    """
 
     def work(table: pa.Table) -> pa.Table:
         words = split_words(table.column("text"), lower=True)
@@ -246,66 +265,50 @@ def _shard_counts(buckets: int):
         rows = {"shard": [table.column("shard")[0].as_py()] * buckets, "bucket": list(range(buckets)), "words": [packed(keys[p]) for p in parts], "times": [packed(times[p]) for p in parts]}
         del words, keys, where
         reading = lay_out(table.column("text"))
-        rows |= _context_counts(buckets, reading.keys, _pair_counts(reading, learns))
+        guessed = learns & (mix(table.column("doc_id").fill_null(0).to_numpy().view(np.uint64) + _SPREAD) % np.uint64(5) == 0)
+        known, times = _times(reading, learns & ~guessed), _times(reading, guessed)
+        seen = np.flatnonzero(times)
+        found = fit_weights(reading.pairs[seen], times[seen], bit_odds(reading.keys, _pair_counts(reading, known)), tuning)
+        rows |= _context_counts(buckets, reading.keys, _pair_counts(reading, known + times)) | {"tuning": [packed(found)] + [None] * (buckets - 1)}
         release_memory()
         return pa.table(rows, schema=_COUNTS)
 
     return work
 
 
-def _corpus_counts(table: pa.Table) -> list[bytes]:
-    """Each shard's words of one bucket answered with their counts in the whole corpus, in the same order."""
+def _corpus_counts(table: pa.Table) -> tuple[list[bytes], int, int]:
+    """Each shard's words of one bucket answered with their counts in the whole corpus, in the same order; and how many training words there are, and different ones."""
     keys, counts = received(table, "words", np.uint64), received(table, "times", np.uint64)
     every = np.concatenate(keys)
     if not len(every):
-        return [b""] * len(keys)
+        return [b""] * len(keys), 0, 0
     order = np.argsort(every, kind="stable")
     first, group = groups(every[order])
+    total = np.add.reduceat(np.concatenate(counts)[order], first)
     back = np.empty(len(every), dtype=np.uint64)
-    back[order] = np.add.reduceat(np.concatenate(counts)[order], first)[group]
-    return [packed(p) for p in np.split(back, np.cumsum([len(k) for k in keys])[:-1])]
+    back[order] = total[group]
+    return [packed(p) for p in np.split(back, np.cumsum([len(k) for k in keys])[:-1])], int(total.sum()), int(np.count_nonzero(total))
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """What the whole corpus knows of each shard's words and contexts of one bucket."""
-    return pa.table({"shard": table.column("shard"), "bucket": table.column("bucket"), "times": pa.array(_corpus_counts(table), pa.binary()), "odds": pa.array(_corpus_odds(table), pa.binary())})
-
-
-def count_training_words(training: DataFrame) -> tuple[int, int]:
-    """How many words the texts hold, and how many different ones."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, times = np.unique(hash_words(split_words(batch.column("text"), lower=True)), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], names=["word", "n"])
-
-    words = training.selectExpr("cast(text as string) text").mapInArrow(work, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    return total[0], total[1]
-
-
-def _tuning_weights(training: DataFrame, size: int) -> np.ndarray:
-    """Weights that predict some texts best from some others; together they have about ``size`` characters."""
-    usable = training.selectExpr("doc_id", "cast(text as string) text").where(F.length("text") <= size // 20)
-    share = min(1.0, size / max(1, usable.agg(F.sum(F.length("text"))).first()[0] or 0))
-    picked = usable.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
-    texts = [r["text"] for r in picked.orderBy("doc_id", "text").collect()]
-    tuned, known = texts[::5], [t for i, t in enumerate(texts) if i % 5]
-    if not known:
-        return np.full((CONTEXTS, 8), 0.3, dtype=np.float32)
-    reading, others = lay_out(pa.array(tuned)), lay_out(pa.array(known))
-    keys, which = np.unique(np.concatenate([reading.keys, others.keys]), return_inverse=True)
-    counts = np.bincount(which[len(reading.keys) :], _pair_counts(others, np.ones(len(known))), len(keys))
-    return starting_weights(reading, bit_odds(keys, counts)[which[: len(reading.keys)]].astype(np.float32))
-
-
-def score_texts(docs: DataFrame, training: Column, tuning: int = 2_000_000) -> DataFrame:
+    """What the whole corpus knows of each shard's words and contexts of one bucket, and the starting weights from the first bucket."""
+    table = table.sort_by("shard")  # sums then come out the same each time
+    times, tokens, distinct = _corpus_counts(table)
+    found = [f.reshape(8, CONTEXTS, CONTEXTS + 1) for f in received(table.filter(table.column("tuning").is_valid()), "tuning", np.float64)]
+    n, start = len(table), packed(starting_weights(found)) if found else None
+    return pa.table({
+        "shard": table.column("shard"), "bucket": table.column("bucket"), "times": pa.array(times, pa.binary()), "odds": pa.array(_corpus_odds(table), pa.binary()),
+        "tokens": pa.array([tokens] * n, pa.int64()), "distinct": pa.array([distinct] * n, pa.int64()), "start": pa.array([start] * n, pa.binary()),
+    })
+
+
+def score_texts(docs: DataFrame, training: Column, tuning: int = 4) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every row of ``docs`` (``doc_id``, ``text``).
 
     Both models learn from the rows where ``training`` holds.  ``score`` is the
     log10 probability of the text's bytes, A-Z taken as a-z, and its end; the
-    weights with which every text starts are learned from about ``tuning``
-    characters of the training texts.  ``base_score`` sums
+    weights with which every text starts are learned from all training texts in
+    ``tuning`` steps, or even without any.  ``base_score`` sums
     log10((c + 0.5) / (N + 0.5 (V + 1))) over the words, likewise, and one end: c counts the token, N all and V the distinct tokens in training;
     ``n_known`` tokens occur there.  Null text counts as empty and has its end
     only.  Repeated rows come back as often as they came; other columns are
@@ -313,16 +316,16 @@ def score_texts(docs: DataFrame, training: Column, tuning: int = 2_000_000) -> D
     """
     flagged = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("learns"))
     buckets = partitions(docs) * PER_PARTITION
-    learned = flagged.where("learns")
-    ends, start, (tokens, distinct) = learned.count(), _tuning_weights(learned, tuning), count_training_words(learned)
-    tokens, distinct = tokens + ends, distinct + (ends > 0)
-    scale = np.log10(tokens + 0.5 * (distinct + 1))
-    shards = into_shards(flagged, carry=True)
-    counts = by_group(shards, "shard", _shard_counts(buckets), "shard int, bucket int, words binary, times binary, size int, keys binary, counts binary")
-    answers = by_group(counts, "bucket", _answer, "shard int, bucket int, times binary, odds binary")
+    ends, size = flagged.agg(F.count_if("learns"), F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()
+    shards = into_shards(flagged, carry=True, shards=size // SHARD + 1)
+    counts = by_group(shards, "shard", _shard_counts(buckets, tuning), "shard int, bucket int, words binary, times binary, size int, keys binary, counts binary, tuning binary")
+    answers = by_group(counts, "bucket", _answer, "shard int, bucket int, times binary, odds binary, tokens long, distinct long, start binary")
 
     def work(table: pa.Table, answers: pa.Table) -> pa.Table:
         times, replies = ({b: r.as_buffer() for b, r in zip(answers.column("bucket").to_pylist(), answers.column(c), strict=True)} for c in ("times", "odds"))
+        tokens, distinct = (sum(answers.column(c).to_pylist()) + more for c, more in (("tokens", ends), ("distinct", ends > 0)))
+        scale = np.log10(tokens + 0.5 * (distinct + 1))
+        start = received(answers.filter(answers.column("start").is_valid()), "start", np.float32)[0].reshape(CONTEXTS, 8)
         words = split_words(table.column("text"), lower=True)
         keys, where = np.unique(hash_words(words), return_inverse=True)
         order, bounds = deal(keys, buckets)

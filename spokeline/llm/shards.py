@@ -30,14 +30,14 @@ def partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def into_shards(docs: DataFrame, carry: bool = False) -> DataFrame:
-    """(shard, doc_id, text), dealt by shard.
+def into_shards(docs: DataFrame, carry: bool = False, shards: int | None = None) -> DataFrame:
+    """(shard, doc_id, text), dealt by shard, of which there are ``shards`` or as many as the partitions suggest.
 
     With ``carry``, a struct ``rest`` holds the other columns, so that none of
     their names can clash with an operator's own.
     """
     n = partitions(docs)
-    shard = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n * PER_PARTITION)).cast("int")
+    shard = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(shards or n * PER_PARTITION)).cast("int")
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")] if carry else []
     rest = [F.struct(*others).alias("rest")] if others else []
     return docs.select(shard.alias("shard"), F.col("doc_id").cast("long"), F.col("text").cast("string"), *rest).repartition(n, "shard")

@@ -124,11 +124,11 @@ def _inverse(base: int) -> int:
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits of the result."""
-    h = h ^ (h >> np.uint64(32))
-    h = h * np.uint64(0xD6E8FEB86659FD93)
-    h = h ^ (h >> np.uint64(32))
-    h = h * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
+    h = h ^ (h >> np.uint64(32))  # a copy, which the rest may change
+    for _ in range(2):
+        h *= np.uint64(0xD6E8FEB86659FD93)
+        h ^= h >> np.uint64(32)
+    return h
 
 
 def hash_words(words: Words, kind: int = 0) -> np.ndarray:

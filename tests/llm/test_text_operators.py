@@ -222,6 +222,23 @@ def test_every_context_has_counts_of_its_own_and_weights_learn_from_each_bit(spa
     assert [scores[i] for i in (1, 2)] == pytest.approx([score(texts[i]) for i in (1, 2)], rel=1e-3)
 
 
+def test_starting_weights_are_learned_from_every_shard(spark, monkeypatch):
+    seen = []
+    rng = np.random.default_rng(4)
+    pairs, odds = rng.integers(0, 50, (400, lm_scoring.CONTEXTS)), rng.normal(size=(50, 8))
+    for part in (slice(0, 200), slice(200, 400)):
+        seen.append(lm_scoring.fit_weights(pairs[part], np.full(200, 1000.0), odds, 8))
+    whole = lm_scoring.starting_weights([lm_scoring.fit_weights(pairs, np.full(400, 1000.0), odds, 8)])
+    assert lm_scoring.starting_weights(seen) == pytest.approx(whole, abs=0.1)
+    assert lm_scoring.starting_weights([]) == pytest.approx(0.3)
+    # texts of one long made-up word each are training texts like all others
+    monkeypatch.setattr(lm_scoring, "SHARD", 20_000)
+    long = ["".join(random.Random(i % 7).choices("abcdefgh", k=9_000)) for i in range(40)]
+    texts = spark.createDataFrame([*enumerate(long), (100, long[0][:500])], "doc_id long, text string")
+    even, learned = ({r.doc_id: r.score for r in lm_scoring.score_texts(texts, F.col("doc_id") < 100, tuning=n).collect()} for n in (0, 4))
+    assert learned[100] > even[100]
+
+
 def test_contexts_of_all_shards_are_counted_together():
     first, second = np.array([5 << 8 | 97, 5 << 8 | 98, 7 << 40], dtype=np.uint64), np.array([5 << 8 | 98, 6 << 8], dtype=np.uint64)
     counts = np.array([7, 3, 1], dtype=np.uint64), np.array([2, 9], dtype=np.uint64)
