@@ -33,6 +33,17 @@ def count_keys(df: DataFrame, key: str, slices: int = 16) -> DataFrame:
     return deal(partial.drop("slice"), key, like=df).groupBy(key).agg(F.sum("n").alias("n"))
 
 
+def sum_by_key(df: DataFrame, key: str, value: str, name: str, like: DataFrame, slices: int = 16) -> DataFrame:
+    """(key, ``name``): the sum of ``value`` for each ``key``, null included, where some may be very frequent.
+
+    The sums of a key's slices are added up afterwards.  Both steps have as many
+    tasks as the rows of ``like`` need, so no task keeps the sums of ever more keys.
+    """
+    sliced = df.select(key, value, F.pmod(F.spark_partition_id(), F.lit(slices)).alias("slice"))
+    partial = deal(sliced, key, "slice", like=like).groupBy(key, "slice").agg(F.sum(value).alias(name))
+    return deal(partial.drop("slice"), key, like=like).groupBy(key).agg(F.sum(name).alias(name))
+
+
 def join_popular(rows: DataFrame, found: DataFrame, key: str, how: str = "inner", rows_per_key: int = ROWS_PER_KEY) -> DataFrame:
     """``rows`` joined to ``found`` on ``key``, where some keys may hold a large share of ``rows``.
 

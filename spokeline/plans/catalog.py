@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions import lower_text, parse_date, parse_decimal, round_decimal, round_ratio, strip_text
-from spokeline.operators.lookups import deal
+from spokeline.operators.lookups import deal, sum_by_key
 from spokeline.operators.measures import line_amount, stock_partials, stock_rows
 from spokeline.plans import duckdb_sql as _q
 
@@ -41,7 +41,7 @@ def units_in_orders(order_items: DataFrame, orders: DataFrame, name: str) -> Dat
     """(product_id, ``name``): units per product on the lines of some orders, each line counted once."""
     lines = deal(order_items.select("order_id", "product_id", "quantity").where(F.col("order_id").isNotNull()), "order_id", like=order_items)
     found = lines.join(deal(orders, "order_id", like=order_items), "order_id", "left_semi")
-    return found.select("product_id", parse_decimal("quantity").alias("qty")).groupBy("product_id").agg(F.sum("qty").alias(name))
+    return sum_by_key(found.select("product_id", parse_decimal("quantity").alias("qty")), "product_id", "qty", name, like=order_items)
 
 
 def low_stock_best_sellers(
@@ -52,7 +52,7 @@ def low_stock_best_sellers(
     latest = orders.agg(F.max("day")).scalar()
     recent_orders = orders.where(F.col("day") >= F.date_sub(latest, days - 1)).select("order_id")
     recent = units_in_orders(order_items, recent_orders, "recent_units")
-    stock = stock_rows(stocks).groupBy("product_id").agg(F.sum("qty").alias("stock_units"))
+    stock = sum_by_key(stock_rows(stocks), "product_id", "qty", "stock_units", like=order_items)
     joined = (
         products.select("product_id", "product_name")
         .join(recent, "product_id")
@@ -220,7 +220,7 @@ def stock_cover_weeks(
     latest = orders.agg(F.max("day")).scalar()
     recent_orders = orders.where(F.col("day") > F.date_sub(latest, 7 * weeks)).select("order_id")
     sold = units_in_orders(order_items, recent_orders, "sold")
-    stock = stock_rows(stocks).groupBy("product_id").agg(F.sum("qty").alias("units"))
+    stock = sum_by_key(stock_rows(stocks), "product_id", "qty", "units", like=order_items)
     joined = (
         products.select("product_id", "product_name")
         .join(stock, "product_id", "left")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from spokeline.operators.lookups import count_keys, deal, join_popular
+from spokeline.operators.lookups import count_keys, deal, join_popular, sum_by_key
 from spokeline.plans.catalog import low_stock_best_sellers, units_in_orders
 from spokeline.plans.integrity import relation_integrity
 from spokeline.plans.ingest import dedup_rows
@@ -47,7 +47,14 @@ def test_lines_of_some_orders_are_found_after_both_are_dealt(spark):
     lines = spark.createDataFrame([(1, 7, "2"), (1, 7, "2"), (2, 7, "1"), (None, 8, "1")], "order_id long, product_id long, quantity string")
     found = units_in_orders(lines, spark.createDataFrame([(1,), (1,), (None,)], "order_id long"), "units")
     assert [(r.product_id, int(r.units)) for r in found.collect()] == [(7, 4)]
-    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 6  # the sums are dealt twice as well, in the first plan and in the final one
+
+
+def test_sums_are_dealt_over_more_tasks_with_more_rows(spark, monkeypatch):
+    rows = spark.createDataFrame([(None, 2), (5, None), (6, 4)] + [(1, 3)] * 50, "key long, n long").repartition(3)
+    assert {tuple(r) for r in sum_by_key(rows, "key", "n", "total", like=rows).collect()} == {(None, 2), (5, None), (6, 4), (1, 150)}
+    monkeypatch.setitem(deal.__kwdefaults__, "rows_per_task", 1)
+    assert sum_by_key(rows, "key", "n", "total", like=rows).rdd.getNumPartitions() == 53
 
 
 def test_keys_are_counted_alike_however_many_there_are(spark):
@@ -67,4 +74,4 @@ def test_low_stock_deals_lines_and_orders_before_joining_them(spark):
     products = spark.createDataFrame([(7, "a"), (8, "b")], "product_id long, product_name string")
     found = low_stock_best_sellers(lines, orders, stocks, products)
     assert [tuple(r) for r in found.collect()] == [(7, "a", 2.0, 4.0)]
-    assert found._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 2
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 6  # lines, orders, and both kinds of sums twice
