@@ -45,7 +45,7 @@ SHARD = 5_000_000
 EVEN = 0.3
 #: Texts laid out at once: enough to share situations, few enough for the processor's cache.
 TOGETHER = 100
-_COUNTS = pa.schema([("shard", pa.int32()), ("bucket", pa.int32()), ("words", pa.binary()), ("times", pa.binary()), ("size", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("tuning", pa.binary())])
+_COUNTS = pa.schema([("shard", pa.int32()), ("bucket", pa.int32()), ("known", pa.int32()), ("words", pa.binary()), ("times", pa.binary()), ("size", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("tuning", pa.binary())])
 _ENDS_WORD = np.zeros(256, dtype=bool)
 _ENDS_WORD[[0, 0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -55,15 +55,21 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For well-mixed keys: a place of each distinct one, in rising order of key, and which of them each key is."""
     bits = np.uint64(len(keys).bit_length())
     # sorting plain numbers is many times faster than argsort, so each takes its place along in its low bits
-    order = (np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    line = keys >> bits
+    line <<= bits
+    line |= np.arange(len(keys), dtype=np.uint64)
+    line.sort()
+    line &= (np.uint64(1) << bits) - np.uint64(1)
+    order = line.view(np.int64)
     line = keys[order]
     if (line[1:] < line[:-1]).any():  # keys that differ in their low bits only
         order = np.argsort(keys, kind="stable")
         line = keys[order]
-    first, run = groups(line)
+    new = np.ones(len(keys), dtype=bool)
+    np.not_equal(line[1:], line[:-1], out=new[1:])
     which = np.empty(len(keys), dtype=np.int32)
-    which[order] = run
-    return order[first], which
+    which[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return order[new], which
 
 
 def _rising(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,11 +143,14 @@ def _pair_counts(reading: Reading, times: np.ndarray) -> np.ndarray:
 
 def bit_odds(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For sorted distinct keys the log odds, at each bit of the byte, against the bit that it has."""
-    same = []
+    odds = np.empty((len(keys), 8), dtype=np.float16)
     for left in range(8, -1, -1):  # bits of the byte still to come
         first, run = groups(keys >> np.uint64(left))
-        same.append(np.add.reduceat(counts, first)[run].astype(np.float64))
-    return np.stack([np.log((a - b + 0.3) / (b + 0.3)) for a, b in zip(same, same[1:], strict=False)], axis=1).astype(np.float16)
+        same = np.add.reduceat(counts, first).astype(np.float64)
+        if left < 8:
+            odds[:, 7 - left] = np.log((before[first] - same + 0.3) / (same + 0.3)).astype(np.float16)[run]
+        before = same[run]
+    return odds
 
 
 def _bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -206,13 +215,14 @@ def fit_weights(pairs: np.ndarray, times: np.ndarray, odds: np.ndarray, rounds:
 
     For each bit position there are the curvature, a square, and in a last column its product with the weights.
     """
-    found = np.zeros((8, CONTEXTS, CONTEXTS + 1))
+    found, pairs = np.zeros((8, CONTEXTS, CONTEXTS + 1)), np.ascontiguousarray(pairs.T)
     for bit in range(8):
-        against, weights = odds[:, bit][pairs].astype(np.float64), np.full(CONTEXTS, EVEN)
+        against, weights = odds[:, bit].astype(np.float64)[pairs], np.full(CONTEXTS, EVEN)
         for _ in range(rounds):
-            miss = 1 / (1 + np.exp(-np.clip(against @ weights, -30, 30)))
-            curve = (against * (times * miss * (1 - miss))[:, None]).T @ against
-            weights -= np.linalg.solve(curve + np.eye(CONTEXTS), against.T @ (times * miss) + weights - EVEN)
+            miss = 1 / (1 + np.exp(-np.clip(weights @ against, -30, 30)))
+            missed = times * miss
+            curve = (against * (missed * (1 - miss))) @ against.T
+            weights -= np.linalg.solve(curve + np.eye(CONTEXTS), against @ missed + weights - EVEN)
             found[bit] = np.column_stack([curve, curve @ weights])
     return found
 
@@ -237,16 +247,18 @@ def read_texts(reading: Reading, odds: np.ndarray, start: np.ndarray, rate: floa
     sizes = np.minimum(reading.spans[owner + 1] - begin, stretch)
     order = np.argsort(-sizes, kind="stable")
     begin, reach = begin[order], np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), side="left")
-    weights, total = np.tile(start, (len(sizes), 1, 1)), np.zeros(len(sizes))
+    weights, total = np.tile(start.reshape(-1), (len(sizes), 1)), np.zeros((len(sizes), 8))
+    add = np.tile(np.eye(8, dtype=np.float32), (CONTEXTS, 1))  # sums over the contexts as a product of matrices, the fastest way for so few
+    share = np.ascontiguousarray(add.T) * np.float32(rate)
     for step, n in enumerate(reach.tolist()):
-        against = odds.take(reading.pairs.take(reading.places.take(begin[:n] + step), axis=0), axis=0)
+        against = odds.take(reading.pairs.take(reading.places.take(begin[:n] + step), axis=0), axis=0).reshape(n, -1)
         own = weights[:n]
-        chance = np.exp(np.minimum(np.einsum("ncb,ncb->nb", against, own), 30))
+        chance = np.exp(np.minimum((against * own) @ add, 30))
         chance += 1
-        total[:n] -= np.log(chance).sum(axis=1)
-        against *= (rate - rate / chance)[:, None]
+        total[:n] -= np.log(chance)
+        against *= (1 - 1 / chance) @ share
         own -= against
-    return np.bincount(owner[order], total, len(parts)) / np.log(10)
+    return np.bincount(owner[order], total.sum(axis=1), len(parts)) / np.log(10)
 
 
 def _shard_counts(buckets: int, tuning: int):
@@ -258,11 +270,13 @@ def _shard_counts(buckets: int, tuning: int):
     def work(table: pa.Table) -> pa.Table:
         words = split_words(table.column("text"), lower=True)
         learns = table.column("rest").combine_chunks().field("learns").to_numpy(zero_copy_only=False)
-        keys, where = np.unique(hash_words(words), return_inverse=True)
+        keys = hash_words(words)
+        first, where = _distinct(keys)
+        keys = keys[first]
         times = np.bincount(where, learns[words.owner], len(keys)).astype(np.uint64)
         order, bounds = deal(keys, buckets)
         parts = [order[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
-        rows = {"shard": [table.column("shard")[0].as_py()] * buckets, "bucket": list(range(buckets)), "words": [packed(keys[p]) for p in parts], "times": [packed(times[p]) for p in parts]}
+        rows = {"shard": [table.column("shard")[0].as_py()] * buckets, "bucket": list(range(buckets)), "known": [len(p) for p in parts], "words": [_squeeze(np.diff(keys[p], prepend=np.uint64(0))) for p in parts], "times": [_squeeze(times[p]) for p in parts]}
         del words, keys, where
         reading = lay_out(table.column("text"))
         guessed = learns & (mix(table.column("doc_id").fill_null(0).to_numpy().view(np.uint64) + _SPREAD) % np.uint64(5) == 0)
@@ -278,7 +292,9 @@ def _shard_counts(buckets: int, tuning: int):
 
 def _corpus_counts(table: pa.Table) -> tuple[list[bytes], int, int]:
     """Each shard's words of one bucket answered with their counts in the whole corpus, in the same order; and how many training words there are, and different ones."""
-    keys, counts = received(table, "words", np.uint64), received(table, "times", np.uint64)
+    sizes = table.column("known").to_pylist()
+    keys, counts = ([_release(x.as_buffer(), n, np.uint64) for x, n in zip(table.column(c), sizes, strict=True)] for c in ("words", "times"))
+    keys = [np.cumsum(k) for k in keys]
     every = np.concatenate(keys)
     if not len(every):
         return [b""] * len(keys), 0, 0
@@ -287,7 +303,7 @@ def _corpus_counts(table: pa.Table) -> tuple[list[bytes], int, int]:
     total = np.add.reduceat(np.concatenate(counts)[order], first)
     back = np.empty(len(every), dtype=np.uint64)
     back[order] = total[group]
-    return [packed(p) for p in np.split(back, np.cumsum([len(k) for k in keys])[:-1])], int(total.sum()), int(np.count_nonzero(total))
+    return [_squeeze(p) for p in np.split(back, np.cumsum(sizes)[:-1])], int(total.sum()), int(np.count_nonzero(total))
 
 
 def _answer(table: pa.Table) -> pa.Table:
@@ -318,7 +334,7 @@ def score_texts(docs: DataFrame, training: Column, tuning: int = 4) -> DataFrame
     buckets = partitions(docs) * PER_PARTITION
     ends, size = flagged.agg(F.count_if("learns"), F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()
     shards = into_shards(flagged, carry=True, shards=size // SHARD + 1)
-    counts = by_group(shards, "shard", _shard_counts(buckets, tuning), "shard int, bucket int, words binary, times binary, size int, keys binary, counts binary, tuning binary")
+    counts = by_group(shards, "shard", _shard_counts(buckets, tuning), "shard int, bucket int, known int, words binary, times binary, size int, keys binary, counts binary, tuning binary")
     answers = by_group(counts, "bucket", _answer, "shard int, bucket int, times binary, odds binary, tokens long, distinct long, start binary")
 
     def work(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -327,11 +343,14 @@ def score_texts(docs: DataFrame, training: Column, tuning: int = 4) -> DataFrame
         scale = np.log10(tokens + 0.5 * (distinct + 1))
         start = received(answers.filter(answers.column("start").is_valid()), "start", np.float32)[0].reshape(CONTEXTS, 8)
         words = split_words(table.column("text"), lower=True)
-        keys, where = np.unique(hash_words(words), return_inverse=True)
+        keys = hash_words(words)
+        first, where = _distinct(keys)
+        keys = keys[first]
         order, bounds = deal(keys, buckets)
         known = np.zeros(len(keys))
         for bucket in np.flatnonzero(np.diff(bounds)).tolist():
-            known[order[bounds[bucket] : bounds[bucket + 1]]] = np.frombuffer(times[bucket], np.uint64)
+            own = order[bounds[bucket] : bounds[bucket + 1]]
+            known[own] = _release(times[bucket], len(own), np.uint64)
         count = known[where]
         sums = np.concatenate([[0.0], np.cumsum(np.log10(count + 0.5))])[words.first]
         seen = np.concatenate([[0], np.cumsum(count > 0)])[words.first]

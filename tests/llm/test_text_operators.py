@@ -239,6 +239,15 @@ def test_starting_weights_are_learned_from_every_shard(spark, monkeypatch):
     assert learned[100] > even[100]
 
 
+def test_word_counts_travel_in_few_bytes():
+    text = " ".join(f"w{i}" for i in range(20_000))
+    texts = pa.table({"shard": pa.array([0], pa.int32()), "doc_id": [1], "text": [text], "rest": [{"learns": True}]})
+    sent = lm_scoring._shard_counts(4, 0)(texts)
+    assert sum(len(x) for c in ("words", "times") for x in sent.column(c).to_pylist()) < 9 * 20_000
+    replies, tokens, distinct = lm_scoring._corpus_counts(sent)
+    assert (tokens, distinct, len(replies)) == (20_000, 20_000, 4)
+
+
 def test_contexts_of_all_shards_are_counted_together():
     first, second = np.array([5 << 8 | 97, 5 << 8 | 98, 7 << 40], dtype=np.uint64), np.array([5 << 8 | 98, 6 << 8], dtype=np.uint64)
     counts = np.array([7, 3, 1], dtype=np.uint64), np.array([2, 9], dtype=np.uint64)
